@@ -16,7 +16,6 @@ from pyspark.sql import Window
 
 from aerolake.operators.lookups import DEFAULT_BROADCAST_ROWS
 
-ROWS = F.count(F.lit(1))
 
 
 def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -25,7 +24,7 @@ def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int = DEFAULT_BROADCAST
 
 def weighted_edges(flights: DataFrame, src: str = "origin", dst: str = "dest") -> DataFrame:
     """Directed edges (src, dst, weight) with weight = number of rows between them."""
-    return flights.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(ROWS.alias("weight"))
+    return flights.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def connected_components(edges: DataFrame, max_steps: int = 10_000) -> DataFrame
         labels = updated.select("node", "label")
         if updated.filter("changed").isEmpty():
             break
-    sizes = labels.groupBy("label").agg(ROWS.alias("component_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("airport_code"), F.col("label").alias("component"), "component_size"
     )
@@ -99,7 +98,7 @@ def connected_components(edges: DataFrame, max_steps: int = 10_000) -> DataFrame
 def random_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
@@ -111,31 +110,31 @@ def random_walk_scores(
     needed, so several steps run in one plan between checkpoints.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    nodes = nodes_of(edges).checkpoint()
+    n = nodes.count()
+    # Every node also sends a zero-weight link to itself, so one grouped sum
+    # yields a row for every node, in-links or not.
     probs = (
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
         .checkpoint()
     )
-    nodes = nodes_of(edges).checkpoint()
-    n = nodes.count()
     base = (1.0 - damping) / n
     x = nodes.withColumn("x", F.lit(1.0 / n))
     done = 0
     while done < max_iter:
         previous = x
         for _ in range(check_every):
-            inflow = (
+            x = (
                 probs.join(_maybe_broadcast(x.withColumnRenamed("node", "src"), n), "src")
                 .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
-            )
-            x = nodes.join(inflow, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"))
             )
         x = x.checkpoint()
         done += check_every
         change = (
-            x.join(previous.withColumnRenamed("x", "x_prev"), "node")
+            x.join(_maybe_broadcast(previous.withColumnRenamed("x", "x_prev"), n), "node")
             .agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))))
             .first()[0]
         )
@@ -158,7 +157,7 @@ def rank_desc(df: DataFrame, score: str, rank_col: str = "rank") -> DataFrame:
         .withColumn("_part", F.spark_partition_id())
         .checkpoint()
     )
-    per_part = ordered.groupBy("_part").agg(ROWS.alias("_n")).collect()
+    per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
     for row in sorted(per_part, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))

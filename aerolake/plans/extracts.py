@@ -19,7 +19,6 @@ from aerolake.plans import flights as flight_plan
 from aerolake.sources import storage
 from aerolake.specs import DEFAULT_OVERRIDE, DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_NAMES
 
-ROWS = F.count(F.lit(1))
 CARRIER_ALIASES = ("OP_CARRIER", "OP_UNIQUE_CARRIER")
 
 
@@ -59,7 +58,7 @@ def delay_cause_totals(lines: DataFrame) -> DataFrame:
     for raw, _ in DELAY_CAUSES:
         any_cause = any_cause | F.col(raw).isNotNull()
     return parsed.groupBy("source_year", "carrier_code").agg(
-        ROWS.alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_if(any_cause).alias("delayed_lines"),
         *[F.coalesce(F.sum(raw), F.lit(0)).cast("bigint").alias(out) for raw, out in DELAY_CAUSES],
     )
@@ -71,7 +70,7 @@ def cancellations_and_diversions(lines: DataFrame) -> DataFrame:
         lines.filter(F.col("carrier_code").isNotNull())
         .groupBy("source_year", "carrier_code")
         .agg(
-            ROWS.alias("lines"),
+            F.count(F.lit(1)).alias("lines"),
             F.count_if(whole_number("CANCELLED") == 1).alias("cancelled"),
             F.count_if(whole_number("DIVERTED") == 1).alias("diverted"),
         )
@@ -87,7 +86,7 @@ def taxi_out_by_airport(lines: DataFrame) -> DataFrame:
         .filter(F.col("origin").isNotNull() & F.col("taxi").isNotNull())
         .groupBy("source_year", "origin")
         .agg(
-            ROWS.alias("lines"),
+            F.count(F.lit(1)).alias("lines"),
             F.avg("taxi").alias("avg_taxi_out"),
             F.max("taxi").alias("max_taxi_out"),
         )
@@ -103,7 +102,7 @@ def arrival_delay_by_route(lines: DataFrame) -> DataFrame:
         .filter(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("arr").isNotNull())
         .groupBy("origin", "dest")
         .agg(
-            ROWS.alias("lines"),
+            F.count(F.lit(1)).alias("lines"),
             F.avg("arr").alias("avg_arr_delay"),
             F.avg(F.when(F.col("arr") >= 15, 1.0).otherwise(0.0)).alias("late_share"),
         )
@@ -135,7 +134,7 @@ def null_profile_by_file(raw: DataFrame) -> DataFrame:
     """Nulls per raw column of every extract file, one aggregation pass per table."""
     columns = [c for c in raw.columns if c != "source_file"]
     wide = raw.groupBy("source_file").agg(
-        ROWS.alias("lines"), *[F.count(F.col(f"`{c}`")).alias(f"nn{i}") for i, c in enumerate(columns)]
+        F.count(F.lit(1)).alias("lines"), *[F.count(F.col(f"`{c}`")).alias(f"nn{i}") for i, c in enumerate(columns)]
     )
     stacked = wide.select(
         "source_file",
@@ -158,41 +157,54 @@ def null_profile_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
-# Candidate types in the order they are tried, narrowest first.
-INFERRED_TYPES = ("INT", "BIGINT", "DOUBLE", "BOOLEAN", "DATE")
+# Candidate types, narrowest first: INT, BIGINT, DOUBLE, BOOLEAN, DATE, else STRING.
 INTEGER_TEXT = r"^-?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _fits(c: F.Column) -> dict[str, F.Column]:
+def _type_code(c: F.Column) -> F.Column:
+    """Narrowest candidate a single value fits: 0 INT, 1 BIGINT, 2 DOUBLE, 10 BOOLEAN, 20 DATE, 99 none.
+
+    The numeric candidates nest (an INT text is also BIGINT and DOUBLE text), so a
+    column's type is the widest numeric code when all its values are numeric.
+    """
     as_long = c.try_cast("bigint")
     is_long = c.rlike(INTEGER_TEXT) & as_long.isNotNull()
-    return {
-        "INT": is_long & as_long.between(-(2**31), 2**31 - 1),
-        "BIGINT": is_long,
-        "DOUBLE": c.rlike(DECIMAL_TEXT) | (c == F.lit("NaN")),
-        "BOOLEAN": F.lower(c).isin("true", "false"),
-        "DATE": c.rlike(ISO_DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
-    }
+    return (
+        F.when(is_long & as_long.between(-(2**31), 2**31 - 1), 0)
+        .when(is_long, 1)
+        .when(c.rlike(DECIMAL_TEXT) | (c == F.lit("NaN")), 2)
+        .when(F.lower(c).isin("true", "false"), 10)
+        .when(c.rlike(ISO_DATE_TEXT) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(), 20)
+        .otherwise(99)
+    )
 
 
 def infer_column_types(table: DataFrame, table_name: str, exclude: Sequence[str] = ("source_file",)) -> DataFrame:
-    """The narrowest type every non-null value of each column parses as, in one pass."""
+    """The narrowest type every non-null value of each column parses as, in one pass.
+
+    Each value gets a type code; the column keeps only the smallest and largest
+    code, so the aggregation state is two integers per column.
+    """
     columns = [c for c in table.columns if c not in exclude]
     aggs = []
     for i, c in enumerate(columns):
-        col = F.col(f"`{c}`")
-        aggs.append(F.count(col).alias(f"n{i}"))
-        for t, ok in _fits(col).items():
-            aggs.append(F.coalesce(F.bool_and(F.when(col.isNotNull(), ok)), F.lit(True)).alias(f"{t}{i}"))
+        code = _type_code(F.col(f"`{c}`"))
+        aggs += [F.min(code).alias(f"lo{i}"), F.max(code).alias(f"hi{i}")]
     wide = table.agg(*aggs)
     entries = []
     for i, c in enumerate(columns):
-        inferred = F.lit("STRING")
-        for t in reversed(INFERRED_TYPES):
-            inferred = F.when(F.col(f"{t}{i}"), F.lit(t)).otherwise(inferred)
-        inferred = F.when(F.col(f"n{i}") == 0, F.lit("STRING")).otherwise(inferred)
+        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+        inferred = (
+            F.when(hi.isNull(), "STRING")
+            .when(hi == 0, "INT")
+            .when(hi == 1, "BIGINT")
+            .when(hi == 2, "DOUBLE")
+            .when((lo == 10) & (hi == 10), "BOOLEAN")
+            .when((lo == 20) & (hi == 20), "DATE")
+            .otherwise("STRING")
+        )
         entries.append(F.struct(F.lit(c).alias("column_name"), inferred.alias("inferred_type")))
     return wide.select(F.explode(F.array(*entries)).alias("e")).select(
         F.lit(table_name).alias("table_name"), "e.column_name", "e.inferred_type"
@@ -215,7 +227,7 @@ def rejected_lines(
     parts = []
     for lines in flight_plan.extract_lines(spark, source_dir, years, override):
         found = transforms.resolve_aliases(lines.columns, FLIGHT_COLUMNS)
-        raw_cols = [F.col(f"`{found[t]}`").alias(raw_names[t]) for t in FLIGHT_NAMES]
+        raw_cols = [F.col(f"`{found[t]}`").alias(f"raw_{t}") for t in FLIGHT_NAMES]
         typed = [
             (t.parser(F.col(f"`{found[t.name]}`")) if t.parser else F.col(f"`{found[t.name]}`")).alias(t.name)
             for t in FLIGHT_COLUMNS
@@ -224,7 +236,7 @@ def rejected_lines(
             lines.select("source_file", *raw_cols, *typed)
             .withColumn("failed_columns", failed)
             .filter(F.size("failed_columns") > 0)
-            .select("source_file", *raw_names.values(), "failed_columns")
+            .select("source_file", *[F.col(f"raw_{t}").alias(raw_names[t]) for t in FLIGHT_NAMES], "failed_columns")
         )
     return transforms.union_all(parts)
 

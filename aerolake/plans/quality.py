@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from aerolake.operators.lookups import sized_broadcast
 from aerolake.specs import CLEAN_NAMES, MISSING_MARKER
 
-ROWS = F.count(F.lit(1))
 
 
 def unknown_carrier_codes(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carrier codes of clean flights with no clean carrier row (exact match)."""
     per_code = flights.groupBy("carrier_code").agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.min("flight_date").alias("first_date"),
         F.max("flight_date").alias("last_date"),
     )
@@ -29,8 +28,8 @@ def unknown_carrier_codes(flights: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def unknown_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Origin or destination codes of clean flights that no clean airport carries."""
-    as_origin = flights.groupBy(F.col("origin").alias("airport_code")).agg(ROWS.alias("as_origin"))
-    as_dest = flights.groupBy(F.col("dest").alias("airport_code")).agg(ROWS.alias("as_dest"))
+    as_origin = flights.groupBy(F.col("origin").alias("airport_code")).agg(F.count(F.lit(1)).alias("as_origin"))
+    as_dest = flights.groupBy(F.col("dest").alias("airport_code")).agg(F.count(F.lit(1)).alias("as_dest"))
     used = as_origin.join(as_dest, "airport_code", "full_outer").select(
         "airport_code",
         F.coalesce("as_origin", F.lit(0)).alias("as_origin"),
@@ -45,7 +44,7 @@ def carrier_codes_with_many_names(carriers: DataFrame) -> DataFrame:
     return (
         carriers.groupBy("carrier_code")
         .agg(
-            ROWS.alias("rows"),
+            F.count(F.lit(1)).alias("rows"),
             F.countDistinct("carrier_name").alias("names"),
             F.array_sort(F.collect_set("carrier_name")).alias("all_names"),
         )
@@ -58,7 +57,7 @@ def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
     """Airport codes carried by two or more clean airport rows, with their names."""
     return (
         airports.groupBy("airport_code")
-        .agg(ROWS.alias("rows"), F.array_sort(F.collect_list("airport_name")).alias("names"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_list("airport_name")).alias("names"))
         .filter(F.col("rows") >= 2)
     )
 
@@ -66,7 +65,7 @@ def duplicate_airport_codes(airports: DataFrame) -> DataFrame:
 def airports_by_country(airports: DataFrame) -> DataFrame:
     """Clean airports per country, and how many carry a real code (not ``\\N``)."""
     return airports.groupBy("country").agg(
-        ROWS.alias("airports"),
+        F.count(F.lit(1)).alias("airports"),
         F.count_if(F.col("airport_code") != F.lit(MISSING_MARKER)).alias("with_code"),
     )
 
@@ -78,7 +77,7 @@ def late_filed_flights(flights: DataFrame) -> DataFrame:
         flights.filter(flight_year != F.col("source_year"))
         .groupBy("source_year", flight_year.alias("flight_year"))
         .agg(
-            ROWS.alias("flights"),
+            F.count(F.lit(1)).alias("flights"),
             F.min("flight_date").alias("first_date"),
             F.max("flight_date").alias("last_date"),
         )
@@ -88,7 +87,7 @@ def late_filed_flights(flights: DataFrame) -> DataFrame:
 def repeated_flight_rows(flights: DataFrame) -> DataFrame:
     """Clean rows that occur more than once, with their number of copies."""
     return (
-        flights.groupBy(*CLEAN_NAMES).agg(ROWS.alias("copies")).filter(F.col("copies") >= 2)
+        flights.groupBy(*CLEAN_NAMES).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
     )
 
 
@@ -108,7 +107,7 @@ def distance_conflicts(flights: DataFrame) -> DataFrame:
     Distances are reduced to distinct values per route before they are gathered,
     so the gathered list holds distinct values only.
     """
-    per_value = flights.groupBy("origin", "dest", "distance").agg(ROWS.alias("n"))
+    per_value = flights.groupBy("origin", "dest", "distance").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_value.groupBy("origin", "dest")
         .agg(

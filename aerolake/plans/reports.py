@@ -16,7 +16,6 @@ from aerolake.functions.parsing import hour_of_clock
 from aerolake.operators import transforms
 from aerolake.specs import FLIGHT_NAMES
 
-ROWS = F.count(F.lit(1))
 DELAYED_MINUTES = 15
 
 
@@ -26,12 +25,12 @@ def _share(cond) -> F.Column:
 
 def count_by_year(flights: DataFrame) -> DataFrame:
     """Clean flights per extract year."""
-    return flights.groupBy("source_year").agg(ROWS.alias("flights"))
+    return flights.groupBy("source_year").agg(F.count(F.lit(1)).alias("flights"))
 
 
 def year_over_year_growth(flights: DataFrame) -> DataFrame:
     """Each carrier's flights per year against the year before."""
-    counts = flights.groupBy("carrier_code", "source_year").agg(ROWS.alias("flights"))
+    counts = flights.groupBy("carrier_code", "source_year").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("carrier_code").orderBy("source_year")
     prev = F.when(
         F.lag("source_year").over(w) == F.col("source_year") - 1, F.lag("flights").over(w)
@@ -50,7 +49,7 @@ def rolling_7day_delay(flights: DataFrame) -> DataFrame:
     """Per origin and date: flights and mean delay over the seven days ending that date."""
     daily = (
         flights.groupBy("origin", "flight_date")
-        .agg(ROWS.alias("n"), F.sum("dep_delay").alias("delay_sum"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("dep_delay").alias("delay_sum"))
         .withColumn("day", F.unix_date("flight_date"))
     )
     w = Window.partitionBy("origin").orderBy("day").rangeBetween(-6, 0)
@@ -69,7 +68,7 @@ def median_air_time_by_route(flights: DataFrame) -> DataFrame:
     The route's values are first reduced to (air_time, count) pairs, so a busy
     route costs as many rows as it has distinct air times, not flights.
     """
-    hist = flights.groupBy("origin", "dest", "air_time").agg(ROWS.alias("c"))
+    hist = flights.groupBy("origin", "dest", "air_time").agg(F.count(F.lit(1)).alias("c"))
     route = Window.partitionBy("origin", "dest")
     upto = route.orderBy("air_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(route))
@@ -87,7 +86,7 @@ def median_air_time_by_route(flights: DataFrame) -> DataFrame:
 
 def carrier_share_by_airport(flights: DataFrame) -> DataFrame:
     """Each carrier's share of an origin's departures per extract year."""
-    counts = flights.groupBy("source_year", "origin", "carrier_code").agg(ROWS.alias("flights"))
+    counts = flights.groupBy("source_year", "origin", "carrier_code").agg(F.count(F.lit(1)).alias("flights"))
     total = F.sum("flights").over(Window.partitionBy("source_year", "origin"))
     return counts.withColumn("share", F.col("flights") / total)
 
@@ -95,7 +94,7 @@ def carrier_share_by_airport(flights: DataFrame) -> DataFrame:
 def daily_first_and_last(flights: DataFrame) -> DataFrame:
     """Per origin and date: departures, earliest and latest departure time."""
     return flights.groupBy("origin", "flight_date").agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.min("dep_time").alias("first_dep_time"),
         F.max("dep_time").alias("last_dep_time"),
     )
@@ -106,19 +105,19 @@ def monthly_pivot(flights: DataFrame) -> DataFrame:
     month = F.month("flight_date")
     return flights.groupBy("carrier_code", F.year("flight_date").alias("flight_year")).agg(
         *[F.count_if(month == m).alias(f"m{m:02d}") for m in range(1, 13)],
-        ROWS.alias("total"),
+        F.count(F.lit(1)).alias("total"),
     )
 
 
 def delay_histogram(flights: DataFrame, width: int = 15) -> DataFrame:
     """Departure delays in ``width``-minute buckets (floor) per extract year."""
     bucket = (F.col("dep_delay") - F.pmod("dep_delay", F.lit(width))).cast("int")
-    return flights.groupBy("source_year", bucket.alias("bucket")).agg(ROWS.alias("flights"))
+    return flights.groupBy("source_year", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("flights"))
 
 
 def carrier_year_rollup(flights: DataFrame) -> DataFrame:
     """Counts per year and carrier, with per-year subtotals and a grand total (nulls)."""
-    return flights.rollup("source_year", "carrier_code").agg(ROWS.alias("flights"))
+    return flights.rollup("source_year", "carrier_code").agg(F.count(F.lit(1)).alias("flights"))
 
 
 def carrier_monthly_delays(flights: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def carrier_monthly_delays(flights: DataFrame) -> DataFrame:
         F.year("flight_date").alias("flight_year"),
         F.month("flight_date").alias("flight_month"),
     ).agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.avg("dep_delay").alias("avg_dep_delay"),
         _share(F.col("dep_delay") >= DELAYED_MINUTES).alias("delayed_share"),
     )
@@ -141,7 +140,7 @@ def airport_monthly_departures(flights: DataFrame) -> DataFrame:
         F.year("flight_date").alias("flight_year"),
         F.month("flight_date").alias("flight_month"),
     ).agg(
-        ROWS.alias("departures"),
+        F.count(F.lit(1)).alias("departures"),
         F.countDistinct("dest").alias("destinations"),
         F.avg("dep_delay").alias("avg_dep_delay"),
     )
@@ -150,7 +149,7 @@ def airport_monthly_departures(flights: DataFrame) -> DataFrame:
 def route_summary(flights: DataFrame) -> DataFrame:
     """Per directed route: flights, distinct carriers, mean air time, distance range."""
     return flights.groupBy("origin", "dest").agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.countDistinct("carrier_code").alias("carriers"),
         F.avg("air_time").alias("avg_air_time"),
         F.min("distance").alias("min_distance"),
@@ -160,7 +159,7 @@ def route_summary(flights: DataFrame) -> DataFrame:
 
 def top_routes_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest directed routes of each extract year, ranked 1 to k."""
-    counts = flights.groupBy("source_year", "origin", "dest").agg(ROWS.alias("flights"))
+    counts = flights.groupBy("source_year", "origin", "dest").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("source_year").orderBy(F.desc("flights"), "origin", "dest")
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -172,7 +171,7 @@ def top_routes_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
 def carrier_ontime_ranking(flights: DataFrame) -> DataFrame:
     """Carriers ranked within each year by their share of departures under 15 minutes late."""
     shares = flights.groupBy("source_year", "carrier_code").agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         _share(F.col("dep_delay") < DELAYED_MINUTES).alias("on_time_share"),
     )
     w = Window.partitionBy("source_year").orderBy(F.desc("on_time_share"))
@@ -182,13 +181,13 @@ def carrier_ontime_ranking(flights: DataFrame) -> DataFrame:
 def departures_by_hour(flights: DataFrame) -> DataFrame:
     """Departures and mean delay per hour of day within each extract year."""
     return flights.groupBy("source_year", hour_of_clock("dep_time").alias("dep_hour")).agg(
-        ROWS.alias("flights"), F.avg("dep_delay").alias("avg_dep_delay")
+        F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").alias("avg_dep_delay")
     )
 
 
 def busiest_days(flights: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` flight dates with the most flights in each extract year."""
-    counts = flights.groupBy("source_year", "flight_date").agg(ROWS.alias("flights"))
+    counts = flights.groupBy("source_year", "flight_date").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("source_year").orderBy(F.desc("flights"), "flight_date")
     return (
         counts.withColumn("rank", F.row_number().over(w))
@@ -200,7 +199,7 @@ def busiest_days(flights: DataFrame, k: int = 5) -> DataFrame:
 def weekday_delay_profile(flights: DataFrame) -> DataFrame:
     """Volume, mean delay and share delayed per weekday (1 = Monday) within each year."""
     return flights.groupBy("source_year", (F.weekday("flight_date") + 1).alias("weekday")).agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.avg("dep_delay").alias("avg_dep_delay"),
         _share(F.col("dep_delay") >= DELAYED_MINUTES).alias("delayed_share"),
     )
@@ -209,7 +208,7 @@ def weekday_delay_profile(flights: DataFrame) -> DataFrame:
 def flight_number_routes(flights: DataFrame) -> DataFrame:
     """Distinct directed routes served by each carrier flight number per year."""
     return flights.groupBy("source_year", "carrier_code", "flight_number").agg(
-        ROWS.alias("flights"), F.countDistinct("origin", "dest").alias("routes")
+        F.count(F.lit(1)).alias("flights"), F.countDistinct("origin", "dest").alias("routes")
     )
 
 
@@ -217,7 +216,7 @@ def delay_by_distance_band(flights: DataFrame, width: int = 500) -> DataFrame:
     """Mean departure delay and air time per ``width``-mile distance band."""
     band = (F.col("distance") - F.pmod("distance", F.lit(width))).cast("int")
     return flights.groupBy(band.alias("band")).agg(
-        ROWS.alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.avg("dep_delay").alias("avg_dep_delay"),
         F.avg("air_time").alias("avg_air_time"),
     )

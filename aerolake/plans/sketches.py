@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aerolake.specs import CLEAN_NAMES
 
-ROWS = F.count(F.lit(1))
 
 
 def approx_distinct_routes(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -26,7 +25,7 @@ def approx_delay_percentiles(flights: DataFrame, accuracy: int = 10_000) -> Data
     q = F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], accuracy)
     return (
         flights.groupBy("carrier_code")
-        .agg(ROWS.alias("flights"), q.alias("q"))
+        .agg(F.count(F.lit(1)).alias("flights"), q.alias("q"))
         .select(
             "carrier_code",
             "flights",
@@ -44,7 +43,7 @@ def heavy_routes(flights: DataFrame, share: float = 0.01) -> DataFrame:
     flights); the route key space is bounded by airport pairs, so the combined
     table is small. The total is summed from that table, not from the flights.
     """
-    routes = flights.groupBy("origin", "dest").agg(ROWS.alias("flights")).checkpoint()
+    routes = flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("flights")).checkpoint()
     total = routes.agg(F.sum("flights")).first()[0] or 0
     return routes.filter(F.col("flights") >= F.lit(share * total))
 
