@@ -75,14 +75,15 @@ def clock_time(c: Column | str) -> Column:
 
     Valid text is one to four digits, optionally followed by a point and zeros.
     Hours must be below 24 and minutes below 60, so ``'2400.0'`` and ``'960.0'``
-    give null, as does anything with blanks, a sign or other characters.
+    give null, as does anything with blanks, a sign or other characters. The
+    digits are padded to ``HHMM`` and checked as text, with no number formatting.
     """
     raw = _col(c)
-    n = F.substring_index(raw, ".", 1).try_cast("int")
-    hour = F.floor(n / 100).cast("int")
-    minute = (n % 100).cast("int")
-    ok = raw.rlike(CLOCK_PATTERN) & (hour < 24) & (minute < 60)
-    return F.when(ok, F.format_string("%02d:%02d", hour, minute))
+    hhmm = F.lpad(F.substring_index(raw, ".", 1), 4, "0")
+    hh = F.substring(hhmm, 1, 2)
+    mm = F.substring(hhmm, 3, 2)
+    ok = raw.rlike(CLOCK_PATTERN) & (hh < F.lit("24")) & (mm < F.lit("60"))
+    return F.when(ok, F.concat(hh, F.lit(":"), mm))
 
 
 def flight_date(c: Column | str) -> Column:
@@ -91,11 +92,7 @@ def flight_date(c: Column | str) -> Column:
     Any other form (``'1/5/2019'``) and impossible dates (``'2019-02-30'``) give null.
     """
     raw = _col(c)
-    y = F.regexp_extract(raw, DATE_PATTERN, 1)
-    m = F.regexp_extract(raw, DATE_PATTERN, 2)
-    d = F.regexp_extract(raw, DATE_PATTERN, 3)
-    canonical = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(raw.rlike(DATE_PATTERN), F.try_to_date(canonical, "yyyy-MM-dd"))
+    return F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-M-d"))
 
 
 def clock_minutes(n: Column) -> Column:
