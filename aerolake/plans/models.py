@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -36,9 +37,9 @@ def delay_features(flights: DataFrame) -> DataFrame:
 
 def delay_model(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
     """One-hot categorical features plus log distance and air time into a logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -49,7 +50,7 @@ def delay_model(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def predict_delay(
@@ -57,8 +58,11 @@ def predict_delay(
 ) -> DataFrame:
     """Train on ``train_years`` and score every clean row of ``score_year``."""
     feats = delay_features(flights)
-    train = feats.filter(F.col("source_year").isin(list(train_years)))
+    # The fit makes several passes (category counts, then optimizer steps), so the
+    # training rows are kept in executor memory, spilling to disk, for its duration.
+    train = feats.filter(F.col("source_year").isin(list(train_years))).persist(StorageLevel.MEMORY_AND_DISK)
     model = delay_model().fit(train)
+    train.unpersist()
     scored = model.transform(feats.filter(F.col("source_year") == score_year))
     return scored.select(
         *CLEAN_NAMES, "delayed", vector_to_array("probability")[1].alias("probability")
