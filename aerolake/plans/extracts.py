@@ -233,7 +233,7 @@ def rejected_lines(
             for t in FLIGHT_COLUMNS
         ]
         parts.append(
-            lines.select("source_file", *raw_cols, *typed)
+            flight_plan.evaluate_once(lines.select("source_file", *raw_cols, *typed))
             .withColumn("failed_columns", failed)
             .filter(F.size("failed_columns") > 0)
             .select("source_file", *[F.col(f"raw_{t}").alias(raw_names[t]) for t in FLIGHT_NAMES], "failed_columns")

@@ -71,9 +71,20 @@ def conform(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return transforms.align_layout(lines, FLIGHT_COLUMNS, parse=True, keep=keep)
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pin computed columns so that each expression is evaluated once per row.
+
+    A filter on parsed columns is otherwise pushed below the projection that
+    computes them, and every parser then runs twice: in the filter and again in
+    the projection. A filter on a generator's output stays above the generator,
+    so passing the row through a one-element ``inline`` keeps one evaluation.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def drop_incomplete(conformed: DataFrame) -> DataFrame:
-    """Remove rows with a null in any of the nine flight columns."""
-    return transforms.drop_null_rows(conformed, FLIGHT_NAMES)
+    """Remove rows with a null in any of the nine flight columns (parsers run once)."""
+    return transforms.drop_null_rows(evaluate_once(conformed), FLIGHT_NAMES)
 
 
 def extract_lines(
