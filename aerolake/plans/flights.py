@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import transforms
-from aerolake.sources import storage
+from aerolake.sources import landing, storage
 from aerolake.specs import (
     CLEAN_NAMES,
     DEFAULT_OVERRIDE,
@@ -87,6 +87,28 @@ def drop_incomplete(conformed: DataFrame) -> DataFrame:
     return transforms.drop_null_rows(evaluate_once(conformed), FLIGHT_NAMES)
 
 
+def select_years(
+    raw: DataFrame,
+    years: Sequence[int] = DEFAULT_YEARS,
+    override: Mapping[str, int] | None = None,
+    with_line_id: bool = False,
+) -> DataFrame:
+    """The lines of one layout's extracts that belong to ``years``, with ``source_year``.
+
+    The header is checked first, so a layout missing a required column fails
+    before any data is read. With ``with_line_id`` each line also carries
+    ``line_index``, its position in a stored Parquet file, which identifies a
+    line independently of how Spark splits files.
+    """
+    check_layout(raw)
+    if with_line_id:
+        raw = raw.withColumn("line_index", F.col("_metadata.row_index"))
+    names = file_names_for(years, override)
+    return raw.filter(F.col("source_file").isin(names)).withColumn(
+        "source_year", source_year("source_file", override)
+    )
+
+
 def extract_lines(
     spark: SparkSession,
     source_dir: str,
@@ -94,23 +116,17 @@ def extract_lines(
     override: Mapping[str, int] | None = None,
     with_line_id: bool = False,
 ) -> list[DataFrame]:
-    """Lines of the extracts of ``years`` per layout, with ``source_year`` added.
+    """Lines of the extracts of ``years`` per layout table, with ``source_year`` added."""
+    return [select_years(raw, years, override, with_line_id) for raw in raw_extracts(spark, source_dir)]
 
-    With ``with_line_id`` each line also carries ``line_index``, its position in
-    the stored file, which identifies a line independently of how Spark splits files.
-    """
-    names = file_names_for(years, override)
-    frames = []
-    for raw in raw_extracts(spark, source_dir):
-        check_layout(raw)
-        if with_line_id:
-            raw = raw.withColumn("line_index", F.col("_metadata.row_index"))
-        frames.append(
-            raw.filter(F.col("source_file").isin(names)).withColumn(
-                "source_year", source_year("source_file", override)
-            )
-        )
-    return frames
+
+def clean_lines(lines: Sequence[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Conform and clean year-tagged lines of any number of layouts into one table."""
+    parts = [
+        drop_incomplete(conform(frame, keep=[*keep, "source_year"])).select(*keep, *CLEAN_NAMES)
+        for frame in lines
+    ]
+    return transforms.union_all(parts)
 
 
 def clean_flights(
@@ -120,17 +136,30 @@ def clean_flights(
     override: Mapping[str, int] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The clean flights of ``years``, computed from the raw extracts (not stored).
+    """The clean flights of ``years``, computed from the landed extract tables (not stored).
 
     Columns: the nine flight columns and ``source_year``, plus any ``keep`` columns
     (such as ``source_file`` or ``line_index``) in front.
     """
-    with_id = "line_index" in keep
-    parts = []
-    for lines in extract_lines(spark, source_dir, years, override, with_line_id=with_id):
-        conformed = conform(lines, keep=[*keep, "source_year"])
-        parts.append(drop_incomplete(conformed).select(*keep, *CLEAN_NAMES))
-    return transforms.union_all(parts)
+    lines = extract_lines(spark, source_dir, years, override, with_line_id="line_index" in keep)
+    return clean_lines(lines, keep)
+
+
+def build_flights_from_csv(
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    years: Sequence[int] = DEFAULT_YEARS,
+    override: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Build the flights table straight from landed ``YYYY.csv`` extracts of any layouts.
+
+    Files are grouped by their ordered header and each group is read in its own
+    scan; the rest is the same plan as for the extract tables.
+    """
+    lines = [select_years(frame, years, override) for frame in landing.read_extracts(spark, landing_dir)]
+    write_flights(clean_lines(lines), table_path)
+    return read_flights(spark, table_path)
 
 
 def conform_extract(spark: SparkSession, source_dir: str, source_file: str = "2019.csv") -> DataFrame:
