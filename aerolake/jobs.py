@@ -128,7 +128,12 @@ def flights_by_year_month(spark: SparkSession, source_dir: str, out_dir: str | N
     rows = clean(spark, source_dir).withColumns(
         {"flight_year": F.year("flight_date"), "flight_month": F.month("flight_date")}
     )
-    storage.write_partitions(rows, path, ["flight_year", "flight_month"])
+    # Extracts are filed by year, not by month: without regrouping, every task
+    # would write a file into every month it touches. Rebalancing by month lets
+    # adaptive execution cut each month into evenly sized tasks, so every month
+    # gets few, large files and a busy month is still split across tasks.
+    balanced = rows.hint("rebalance", "flight_year", "flight_month")
+    storage.write_partitions(balanced, path, ["flight_year", "flight_month"])
     return spark.read.parquet(path).select(*CLEAN_NAMES, "flight_year", "flight_month")
 
 
@@ -143,9 +148,35 @@ def rejected_flight_rows(spark: SparkSession, source_dir: str, out_dir: str | No
     return storage.read_parquet(spark, path, extracts.REJECTED_SCHEMA)
 
 
+def build_flights_from_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] = DEFAULT_YEARS,
+    override: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Build the flights table from landed ``YYYY.csv`` files of any header layouts."""
+    root = _out(spark, out_dir, "silver")
+    return flight_plan.build_flights_from_csv(spark, landing_dir, f"{root}/flights", years, override)
+
+
 # Lookups -----------------------------------------------------------------------
 
 
+def clean_airports_file(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean a landed headerless airport file (positional columns) into the silver lookup."""
+    root = _out(spark, out_dir, "silver")
+    records = storage.read_csv_headerless(spark, path, infer=True)
+    return lookups.write_lookup(spark, lookups.clean_airports(records), f"{root}/airports")
+
+
+def clean_carriers_file(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean a landed carrier list (headered CSV, fields as text) into the silver lookup."""
+    root = _out(spark, out_dir, "silver")
+    raw = storage.read_csv_header(spark, path)
+    return lookups.write_lookup(spark, lookups.clean_carriers(raw), f"{root}/carriers")
+
+
 def clean_airports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four-column silver airports lookup."""
     root = _out(spark, out_dir, "silver")

@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Quoting of delimited text: fields may be wrapped in double quotes and a quote
+# inside a quoted field is written twice, as most CSV exporters do.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A landed table stored as ``<source_dir>/<name>.parquet``."""
@@ -19,7 +23,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_csv_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Headered CSV with every column read as nullable text; a blank header becomes ``_c<i>``."""
-    return spark.read.options(header=True, sep=sep, inferSchema=False).csv(path)
+    return spark.read.options(header=True, sep=sep, inferSchema=False, **CSV_QUOTING).csv(path)
 
 
 def read_csv_headerless(
@@ -33,7 +37,7 @@ def read_csv_headerless(
 
     Pass ``schema`` in production runs: inference costs a full extra pass.
     """
-    reader = spark.read.options(header=False, sep=sep)
+    reader = spark.read.options(header=False, sep=sep, **CSV_QUOTING)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
@@ -41,7 +45,7 @@ def read_csv_headerless(
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Headered CSV with column types inferred from the data (an extra full pass)."""
-    return spark.read.options(header=True, sep=sep, inferSchema=True).csv(path)
+    return spark.read.options(header=True, sep=sep, inferSchema=True, **CSV_QUOTING).csv(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -55,6 +59,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Replace table ``name`` of ``layer`` (such as ``silver``) under ``root``; returns its path."""
+    path = f"{root.rstrip('/')}/{layer}/{name}"
+    write_table(df, path)
+    return path
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
@@ -79,8 +90,7 @@ def write_csv_new(df: DataFrame, path: str, header: bool = False) -> None:
         df.write.mode("errorifexists")
         .options(
             header=header,
-            quote='"',
-            escape='"',
+            **CSV_QUOTING,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
@@ -93,6 +103,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: int) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(columns)])
     return (
         spark.read.schema(schema)
-        .options(header=False, quote='"', escape='"', mode="FAILFAST")
+        .options(header=False, mode="FAILFAST", **CSV_QUOTING)
         .csv(path)
     )

@@ -75,3 +75,27 @@ def test_missing_required_column_is_named(spark, tmp_path):
     path.write_text("FL_DATE,ORIGIN,DEST\n2015-01-01,AAA,BBB\n")
     with pytest.raises(ValueError, match="carrier_code"):
         flight_plan.build_flights_from_csv(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_airport_file_round_trip_then_clean(spark, sf_small, tmp_path):
+    from aerolake import jobs
+
+    target = str(tmp_path / "airports_csv")
+    converted = jobs.convert_airports_to_csv(spark, sf_small, target)
+    assert converted.count() == duckdb_rows(sf_small, "SELECT count(*) FROM airport_records")[0][0]
+    cleaned = jobs.clean_airports_file(spark, target, str(tmp_path / "silver"))
+    assert_same_rows(cleaned.collect(), duckdb_rows(sf_small, ref.CLEAN_AIRPORTS_TABLE))
+
+
+def test_carrier_file_clean(spark, sf_small, tmp_path):
+    from aerolake import jobs
+
+    path = tmp_path / "carriers.csv"
+    rows = duckdb_rows(sf_small, "SELECT Code, Description FROM carrier_codes")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        w = csv.writer(f)
+        w.writerow(["Code", "Description"])
+        for code, name in rows:
+            w.writerow(["" if code is None else code, "" if name is None else name])
+    cleaned = jobs.clean_carriers_file(spark, str(path), str(tmp_path / "silver"))
+    assert_same_rows(cleaned.collect(), duckdb_rows(sf_small, ref.CLEAN_CARRIERS_TABLE))
