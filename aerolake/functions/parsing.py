@@ -59,11 +59,11 @@ def whole_number(c: Column | str) -> Column:
     whether ANSI mode is on or off.
     """
     raw = _col(c)
-    as_double = raw.try_cast("double")
+    # The cast runs only on text already shaped like a number: a failed cast is costly.
+    as_double = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
     truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
     ok = (
-        raw.rlike(NUMBER_PATTERN)
-        & as_double.isNotNull()
+        as_double.isNotNull()
         & (truncated >= F.lit(INT_MIN))
         & (truncated <= F.lit(INT_MAX))
     )

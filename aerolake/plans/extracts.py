@@ -169,8 +169,9 @@ def _type_code(c: F.Column) -> F.Column:
     The numeric candidates nest (an INT text is also BIGINT and DOUBLE text), so a
     column's type is the widest numeric code when all its values are numeric.
     """
-    as_long = c.try_cast("bigint")
-    is_long = c.rlike(INTEGER_TEXT) & as_long.isNotNull()
+    # Casts run only on text already shaped like a number: a failed cast is costly.
+    as_long = F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
+    is_long = as_long.isNotNull()
     return (
         F.when(is_long & as_long.between(-(2**31), 2**31 - 1), 0)
         .when(is_long, 1)
@@ -184,30 +185,32 @@ def _type_code(c: F.Column) -> F.Column:
 def infer_column_types(table: DataFrame, table_name: str, exclude: Sequence[str] = ("source_file",)) -> DataFrame:
     """The narrowest type every non-null value of each column parses as, in one pass.
 
-    Each value gets a type code; the column keeps only the smallest and largest
-    code, so the aggregation state is two integers per column.
+    The table is unpivoted to (column_name, value) pairs, so one small type-code
+    expression runs per value; each column then keeps only its smallest and
+    largest code, combined inside each task before the shuffle.
     """
     columns = [c for c in table.columns if c not in exclude]
-    aggs = []
-    for i, c in enumerate(columns):
-        code = _type_code(F.col(f"`{c}`"))
-        aggs += [F.min(code).alias(f"lo{i}"), F.max(code).alias(f"hi{i}")]
-    wide = table.agg(*aggs)
-    entries = []
-    for i, c in enumerate(columns):
-        lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
-        inferred = (
-            F.when(hi.isNull(), "STRING")
-            .when(hi == 0, "INT")
-            .when(hi == 1, "BIGINT")
-            .when(hi == 2, "DOUBLE")
-            .when((lo == 10) & (hi == 10), "BOOLEAN")
-            .when((lo == 20) & (hi == 20), "DATE")
-            .otherwise("STRING")
-        )
-        entries.append(F.struct(F.lit(c).alias("column_name"), inferred.alias("inferred_type")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.lit(table_name).alias("table_name"), "e.column_name", "e.inferred_type"
+    pairs = table.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns]).unpivot(
+        [], columns, "column_name", "value"
+    )
+    codes = (
+        pairs.filter(F.col("value").isNotNull())
+        .groupBy("column_name")
+        .agg(F.min(_type_code(F.col("value"))).alias("lo"), F.max(_type_code(F.col("value"))).alias("hi"))
+    )
+    names = table.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    lo, hi = F.col("lo"), F.col("hi")
+    inferred = (
+        F.when(hi.isNull(), "STRING")
+        .when(hi == 0, "INT")
+        .when(hi == 1, "BIGINT")
+        .when(hi == 2, "DOUBLE")
+        .when((lo == 10) & (hi == 10), "BOOLEAN")
+        .when((lo == 20) & (hi == 20), "DATE")
+        .otherwise("STRING")
+    )
+    return names.join(codes, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", inferred.alias("inferred_type")
     )
 
 
