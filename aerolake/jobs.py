@@ -470,22 +470,21 @@ def parse_whole_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 # Route network -------------------------------------------------------------------
 
 
-def busiest_origin(flights: DataFrame) -> str:
-    """The origin with the most clean rows; ties go to the smallest code."""
+def busiest_origin(edges: DataFrame) -> str:
+    """The origin with the most clean rows (summed edge weights); ties go to the smallest code."""
     top = (
-        flights.groupBy("origin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("origin"))
+        edges.groupBy("src")
+        .agg(F.sum("weight").alias("n"))
+        .orderBy(F.desc("n"), F.asc("src"))
         .first()
     )
-    return top["origin"]
+    return top["src"]
 
 
 def min_hops_from_airport(spark: SparkSession, source_dir: str, start: str | None = None) -> DataFrame:
     """Fewest flight legs from ``start`` (default: the busiest origin) to every reachable airport."""
-    flights = clean(spark, source_dir)
-    edges = graph.weighted_edges(flights).checkpoint()
-    return graph.min_hops(edges, start or busiest_origin(flights))
+    edges = graph.weighted_edges(clean(spark, source_dir)).checkpoint()
+    return graph.min_hops(edges, start or busiest_origin(edges))
 
 
 def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:

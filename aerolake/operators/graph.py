@@ -33,27 +33,36 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 
 def min_hops(edges: DataFrame, start: str, max_steps: int = 10_000) -> DataFrame:
-    """Fewest directed edges from ``start`` to every reachable node (start has 0)."""
+    """Fewest directed edges from ``start`` to every reachable node (start has 0).
+
+    Breadth-first: each step joins the newest frontier to the edges and drops
+    nodes already reached. Every frontier is checkpointed, so the visited set is
+    a union of short, stored frames and no plan grows with the number of steps.
+    """
     spark = edges.sparkSession
     links = edges.select("src", "dst").distinct().checkpoint()
-    visited = spark.createDataFrame([(start, 0)], "node string, hops int")
-    frontier = visited
-    step = 0
-    while step < max_steps:
-        step += 1
+    frontier = spark.createDataFrame([(start, 0)], "node string, hops int")
+    levels = [frontier]
+    for step in range(1, max_steps + 1):
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
         reached = (
             frontier.select(F.col("node").alias("src"))
             .join(links, "src")
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(visited, "node", "left_anti")
+            .join(visited.select("node"), "node", "left_anti")
             .withColumn("hops", F.lit(step))
             .checkpoint()
         )
         if reached.isEmpty():
             break
-        visited = visited.unionByName(reached).checkpoint()
+        levels.append(reached)
         frontier = reached
+    visited = levels[0]
+    for level in levels[1:]:
+        visited = visited.unionByName(level)
     return visited.select(F.col("node").alias("airport_code"), "hops")
 
 
