@@ -16,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions import parsing
-from aerolake.operators import audits, graph, lookups as lookup_ops
+from aerolake.operators import audits, graph, lookups as lookup_ops, transforms
 from aerolake.plans import extracts, flights as flight_plan, lookups, models, quality, reports, sketches
 from aerolake.session import fresh_folder
 from aerolake.sources import storage
 from aerolake.specs import (
+    BAD_AIRPORT_CODES,
+    BAD_AIRPORT_NAMES,
     CLEAN_NAMES,
     DEFAULT_OVERRIDE,
     DEFAULT_YEARS,
+    FLIGHT_COLUMNS,
+    FLIGHT_NAMES,
     OVERRIDE_YEARS,
 )
 
@@ -538,3 +542,145 @@ def predict_delay_probability(
 def forecast_monthly_flights(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
     """Each carrier's forecast monthly flights for ``horizon`` months after the data ends."""
     return models.forecast_monthly(clean(spark, source_dir), horizon)
+
+
+# Single operators over whole tables ---------------------------------------------
+
+
+def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The carrier list with its columns renamed to carrier_code and carrier_name."""
+    return transforms.rename_columns(
+        storage.read_table(spark, source_dir, lookups.CARRIER_TABLE), lookups.CARRIER_RENAMES
+    )
+
+
+def drop_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long-layout lines without the nineteen columns the flights table discards."""
+    raw = storage.read_table(spark, source_dir, flight_plan.LONG_TABLE)
+    kept = {"source_file", *transforms.resolve_aliases(raw.columns, FLIGHT_COLUMNS).values()}
+    return transforms.drop_columns(raw, [c for c in raw.columns if c not in kept])
+
+
+def name_positional(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport records reduced to positions 1 to 4, named."""
+    return transforms.name_positional(
+        storage.read_table(spark, source_dir, lookups.AIRPORT_TABLE), lookups.AIRPORT_POSITIONS
+    )
+
+
+def _aligned_lines(spark: SparkSession, source_dir: str, parse: bool) -> DataFrame:
+    frames = [
+        transforms.align_layout(raw, FLIGHT_COLUMNS, parse=parse, keep=["source_file"])
+        for raw in flight_plan.raw_extracts(spark, source_dir)
+    ]
+    return transforms.union_all(frames)
+
+
+def align_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of both layouts as the nine target columns, still raw text, by name."""
+    return _aligned_lines(spark, source_dir, parse=False)
+
+
+def replace_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every aligned line with its nine columns replaced in place by their typed values."""
+    aligned = _aligned_lines(spark, source_dir, parse=False)
+    typed = {t.name: t.parser(F.col(t.name)) for t in FLIGHT_COLUMNS if t.parser is not None}
+    return transforms.replace_columns(aligned, typed)
+
+
+def drop_null_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every typed line of every file that has no null among the nine columns."""
+    typed = replace_columns(spark, source_dir)
+    return transforms.drop_null_rows(flight_plan.evaluate_once(typed), FLIGHT_NAMES)
+
+
+def exclude_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Named airport records without the known-bad name and code (nulls fall out too)."""
+    named = name_positional(spark, source_dir)
+    return transforms.exclude_values(
+        named, {"airport_name": list(BAD_AIRPORT_NAMES), "airport_code": list(BAD_AIRPORT_CODES)}
+    )
+
+
+def filter_after_date(
+    spark: SparkSession, source_dir: str, year: int = 2019, after_date: str = "2019-06-30"
+) -> DataFrame:
+    """All clean flights of one extract year dated strictly after ``after_date``."""
+    return transforms.filter_after_date(clean(spark, source_dir, [year]), "flight_date", after_date)
+
+
+def filter_date_and_time(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = 2019,
+    after_date: str = "2019-11-30",
+    after_time: str = "23:00",
+) -> DataFrame:
+    """All clean flights of one year after a date and, independently, after a clock time."""
+    return transforms.filter_date_and_time(
+        clean(spark, source_dir, [year]), "flight_date", after_date, "dep_time", after_time
+    )
+
+
+def join_on_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean flights joined to the clean carrier list on differently named keys, keeping both."""
+    carriers = lookups.carriers(spark, source_dir).toDF("code", "name")
+    return lookup_ops.join_on_condition(clean(spark, source_dir), carriers, "carrier_code", "code")
+
+
+def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw carrier list without whole-row duplicates (nulls compare equal here)."""
+    return transforms.distinct_rows(storage.read_table(spark, source_dir, lookups.CARRIER_TABLE))
+
+
+def sort_desc(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFrame:
+    """All clean flights of one year, latest departure time first, ties on the other columns."""
+    rest = [c for c in FLIGHT_NAMES if c != "dep_time"]
+    return transforms.sort_desc(clean(spark, source_dir, [year]), "dep_time", *rest)
+
+
+def union_periods(spark: SparkSession, source_dir: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """The clean rows of each year computed as its own table, then concatenated."""
+    per_year = [clean(spark, source_dir, [y]) for y in years]
+    return transforms.union_all(per_year)
+
+
+def _raw_clock_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _distinct_raw(spark, source_dir, ["DEP_TIME"])
+
+
+def strip_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw departure time with every ``.0`` deleted."""
+    return _raw_clock_values(spark, source_dir).select(
+        "raw", parsing.strip_pattern("raw", r"\.0").alias("value")
+    )
+
+
+def pad_left(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct stripped departure time left-padded with zeros to four characters."""
+    stripped = parsing.strip_pattern("raw", r"\.0")
+    return _raw_clock_values(spark, source_dir).select("raw", parsing.pad_left(stripped, 4).alias("value"))
+
+
+def parse_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct padded departure time parsed as ``HHmm`` (null when it is no clock time)."""
+    padded = parsing.pad_left(parsing.strip_pattern("raw", r"\.0"), 4)
+    return _raw_clock_values(spark, source_dir).select(
+        "raw", parsing.parse_timestamp(padded, "HHmm").alias("value")
+    )
+
+
+def format_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct departure time parsed as ``HHmm`` and formatted back as ``HH:mm``."""
+    padded = parsing.pad_left(parsing.strip_pattern("raw", r"\.0"), 4)
+    parsed = parsing.parse_timestamp(padded, "HHmm")
+    return _raw_clock_values(spark, source_dir).select(
+        "raw", parsing.format_timestamp(parsed, "HH:mm").alias("value")
+    )
+
+
+def cast_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw carrier code as text (already text: the cast changes nothing)."""
+    return _distinct_raw(spark, source_dir, ["OP_CARRIER", "OP_UNIQUE_CARRIER"]).select(
+        "raw", parsing.cast_string("raw").alias("value")
+    )

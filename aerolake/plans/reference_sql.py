@@ -346,3 +346,53 @@ LONG_DELAY_ALERTS = (
     + f"SELECT f.*, c.carrier_name FROM clean f LEFT JOIN ({CLEAN_CARRIERS}) c ON f.carrier_code = c.carrier_code "
     "WHERE f.dep_delay >= 180"
 )
+
+# Single operators over whole tables.
+RENAMED_CARRIER_COLUMNS = "SELECT Code AS carrier_code, Description AS carrier_name FROM carrier_codes"
+KEPT_LONG_LAYOUT_COLUMNS = (
+    "SELECT source_file, FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, DEP_TIME, DEP_DELAY, AIR_TIME, "
+    "DISTANCE FROM flight_rows"
+)
+NAMED_AIRPORT_POSITIONS = (
+    "SELECT _c1 AS airport_name, _c2 AS city, _c3 AS country, _c4 AS airport_code FROM airport_records"
+)
+ALIGNED_RAW_LINES = (
+    "SELECT source_file, FL_DATE AS flight_date, carrier_raw AS carrier_code, OP_CARRIER_FL_NUM AS flight_number, "
+    "ORIGIN AS origin, DEST AS dest, DEP_TIME AS dep_time, DEP_DELAY AS dep_delay, AIR_TIME AS air_time, "
+    f"DISTANCE AS distance FROM ({RAW_LINES})"
+)
+TYPED_RAW_LINES = f"SELECT source_file, {TYPED_COLUMNS} FROM ({RAW_LINES}) l"
+COMPLETE_TYPED_LINES = f"SELECT * FROM ({TYPED_RAW_LINES}) WHERE {COMPLETE}"
+AIRPORTS_WITHOUT_BAD_VALUES = (
+    f"SELECT * FROM ({NAMED_AIRPORT_POSITIONS}) WHERE airport_name <> 'PlÃ¡cido de Castro' AND airport_code <> 'SIA'"
+)
+FLIGHTS_2019_AFTER_JUNE = CLEAN + f"SELECT {NINE}, source_year FROM clean WHERE source_year = 2019 AND flight_date > DATE '2019-06-30'"
+FLIGHTS_2019_AFTER_NOVEMBER_LATE = (
+    CLEAN
+    + f"SELECT {NINE}, source_year FROM clean WHERE source_year = 2019 AND flight_date > DATE '2019-11-30' "
+    "AND dep_time > '23:00'"
+)
+FLIGHTS_JOINED_ON_CARRIER_CODE = (
+    CLEAN + f"SELECT f.*, c.carrier_code AS code, c.carrier_name AS name FROM clean f JOIN ({CLEAN_CARRIERS}) c "
+    "ON f.carrier_code = c.carrier_code"
+)
+DISTINCT_CARRIER_ROWS = "SELECT DISTINCT Code, Description FROM carrier_codes"
+FLIGHTS_2019_BY_DEPARTURE_DESC = (
+    CLEAN + f"SELECT {NINE}, source_year FROM clean WHERE source_year = 2019 "
+    "ORDER BY dep_time DESC, flight_date, carrier_code, flight_number, origin, dest, dep_delay, air_time, distance"
+)
+RAW_CLOCKS = (
+    "(SELECT DISTINCT DEP_TIME AS raw FROM (SELECT DEP_TIME FROM flight_rows UNION ALL "
+    "SELECT DEP_TIME FROM flight_rows_b) WHERE DEP_TIME IS NOT NULL)"
+)
+STRIPPED_CLOCKS = f"SELECT raw, regexp_replace(raw, '\\.0', '', 'g') AS value FROM {RAW_CLOCKS}"
+PADDED_CLOCKS = f"SELECT raw, lpad(regexp_replace(raw, '\\.0', '', 'g'), 4, '0') AS value FROM {RAW_CLOCKS}"
+FORMATTED_CLOCKS = (
+    "SELECT raw, strftime(try_strptime(lpad(regexp_replace(raw, '\\.0', '', 'g'), 4, '0'), '%H%M'), '%H:%M') "
+    f"AS value FROM {RAW_CLOCKS}"
+)
+CARRIER_CODES_AS_TEXT = (
+    "SELECT DISTINCT raw, raw AS value FROM (SELECT OP_CARRIER AS raw FROM flight_rows UNION ALL "
+    "SELECT OP_UNIQUE_CARRIER FROM flight_rows_b) WHERE raw IS NOT NULL"
+)
+CARRIER_LIST_TEXT = "SELECT Code, Description FROM carrier_codes"

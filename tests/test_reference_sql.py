@@ -59,6 +59,23 @@ CASES = {
     "taxi_out_by_airport": (jobs.taxi_out_by_airport, ref.TAXI_OUT_BY_AIRPORT),
     "arrival_delay_by_route": (jobs.arrival_delay_by_route, ref.ARRIVAL_DELAY_BY_ROUTE),
     "delay_consistency_check": (jobs.delay_consistency_check, ref.DELAY_CONSISTENCY_CHECK),
+    "rename_columns": (jobs.rename_columns, ref.RENAMED_CARRIER_COLUMNS),
+    "drop_columns": (jobs.drop_columns, ref.KEPT_LONG_LAYOUT_COLUMNS),
+    "name_positional": (jobs.name_positional, ref.NAMED_AIRPORT_POSITIONS),
+    "align_layout": (jobs.align_layout, ref.ALIGNED_RAW_LINES),
+    "replace_columns": (jobs.replace_columns, ref.TYPED_RAW_LINES),
+    "drop_null_rows": (jobs.drop_null_rows, ref.COMPLETE_TYPED_LINES),
+    "exclude_values": (jobs.exclude_values, ref.AIRPORTS_WITHOUT_BAD_VALUES),
+    "filter_after_date": (jobs.filter_after_date, ref.FLIGHTS_2019_AFTER_JUNE),
+    "filter_date_and_time": (jobs.filter_date_and_time, ref.FLIGHTS_2019_AFTER_NOVEMBER_LATE),
+    "join_on_condition": (jobs.join_on_condition, ref.FLIGHTS_JOINED_ON_CARRIER_CODE),
+    "distinct_rows": (jobs.distinct_rows, ref.DISTINCT_CARRIER_ROWS),
+    "sort_desc": (jobs.sort_desc, ref.FLIGHTS_2019_BY_DEPARTURE_DESC),
+    "union_periods": (jobs.union_periods, ref.CLEAN_FLIGHTS),
+    "strip_pattern": (jobs.strip_pattern, ref.STRIPPED_CLOCKS),
+    "pad_left": (jobs.pad_left, ref.PADDED_CLOCKS),
+    "format_timestamp": (jobs.format_timestamp, ref.FORMATTED_CLOCKS),
+    "cast_string": (jobs.cast_string, ref.CARRIER_CODES_AS_TEXT),
 }
 
 
