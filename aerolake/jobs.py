@@ -534,9 +534,14 @@ def predict_delay_probability(
     source_dir: str,
     train_years: Sequence[int] = tuple(range(2009, 2018)),
     score_year: int = 2018,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Probability of a 15+ minute departure delay for every clean flight of ``score_year``."""
-    return models.predict_delay(clean(spark, source_dir), train_years, score_year)
+    """Probability of a 15+ minute departure delay for every clean flight of ``score_year``.
+
+    The fitted model is stored under ``out_dir`` (or a new folder of the shared root).
+    """
+    root = _out(spark, out_dir, "models")
+    return models.predict_delay(clean(spark, source_dir), train_years, score_year, f"{root}/delay_model")
 
 
 def forecast_monthly_flights(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -54,15 +54,20 @@ def delay_model(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
 
 
 def predict_delay(
-    flights: DataFrame, train_years: Sequence[int], score_year: int
+    flights: DataFrame, train_years: Sequence[int], score_year: int, model_path: str
 ) -> DataFrame:
-    """Train on ``train_years`` and score every clean row of ``score_year``."""
+    """Train on ``train_years``, store the model at ``model_path`` and score ``score_year``.
+
+    Scoring uses the stored model as loaded back: a freshly fitted model keeps a
+    training summary that refers to the session, which need not be serializable.
+    """
     feats = delay_features(flights)
     # The fit makes several passes (category counts, then optimizer steps), so the
     # training rows are kept in executor memory, spilling to disk, for its duration.
     train = feats.filter(F.col("source_year").isin(list(train_years))).persist(StorageLevel.MEMORY_AND_DISK)
-    model = delay_model().fit(train)
+    delay_model().fit(train).write().overwrite().save(model_path)
     train.unpersist()
+    model = PipelineModel.load(model_path)
     scored = model.transform(feats.filter(F.col("source_year") == score_year))
     return scored.select(
         *CLEAN_NAMES, "delayed", vector_to_array("probability")[1].alias("probability")

@@ -116,3 +116,9 @@ def test_forecast_covers_every_carrier(spark, sf_mid):
     assert len(rows) == 6 * len(carriers)
     assert all(r["forecast_flights"] >= 0 for r in rows)
 
+
+
+def test_delay_model_scores_after_an_observed_write(spark, sf_small):
+    # An observed write leaves session state that a fitted model's summary would drag into tasks.
+    jobs.reconcile_counts(spark, sf_small).collect()
+    assert jobs.predict_delay_probability(spark, sf_small).count() > 0
