@@ -12,17 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookups up to this many rows are broadcast to every executor; with rows of a
+# few hundred bytes (codes and names) that keeps a broadcast under tens of MB.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def sized_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs on the cluster; only the number comes back to the driver.
+    At most ``max_rows + 1`` rows are computed and checkpointed; when that is the
+    whole lookup, the stored rows are what gets broadcast, so the lookup is
+    computed once. Only the count comes back to the driver; a larger lookup is
+    returned unchanged for a shuffled join.
     """
-    if max_rows > 0 and lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
+    if max_rows <= 0:
+        return lookup
+    bounded = lookup.limit(max_rows + 1).checkpoint()
+    if bounded.count() <= max_rows:
+        return F.broadcast(bounded)
     return lookup
 
 
