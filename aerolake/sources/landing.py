@@ -39,23 +39,37 @@ def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def layout_groups(spark: SparkSession, landing_dir: str) -> dict[tuple[str, ...], list[str]]:
-    """Paths of the landed files grouped by their ordered header names."""
-    rows = (
-        file_headers(spark, landing_dir)
-        .select("file_path", header_names(F.col("header_line")).alias("names"))
-        .collect()
-    )
+def layout_groups(
+    spark: SparkSession, landing_dir: str, headers: DataFrame | None = None
+) -> dict[tuple[str, ...], list[str]]:
+    """Paths of the landed files grouped by their ordered header names.
+
+    ``headers`` may supply (file_path, header_line) from a landing catalogue that
+    recorded each file's first line when it arrived; the header scan, which
+    reads the first split of every file, is then skipped. Catalogue paths are
+    taken relative to ``landing_dir`` by file name.
+    """
+    if headers is None:
+        listing = file_headers(spark, landing_dir).select("file_path", "header_line")
+    else:
+        base = landing_dir.rstrip("/")
+        listing = headers.select(
+            F.concat(F.lit(base + "/"), F.element_at(F.split("file_path", "/"), -1)).alias("file_path"),
+            "header_line",
+        )
+    rows = listing.select("file_path", header_names(F.col("header_line")).alias("names")).collect()
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in rows:
         groups.setdefault(tuple(row["names"]), []).append(row["file_path"])
     return {layout: sorted(paths) for layout, paths in groups.items()}
 
 
-def read_extracts(spark: SparkSession, landing_dir: str, sep: str = ",") -> list[DataFrame]:
+def read_extracts(
+    spark: SparkSession, landing_dir: str, sep: str = ",", headers: DataFrame | None = None
+) -> list[DataFrame]:
     """One DataFrame per header layout: every field as text, plus ``source_file``."""
     frames = []
-    for _, paths in sorted(layout_groups(spark, landing_dir).items()):
+    for _, paths in sorted(layout_groups(spark, landing_dir, headers).items()):
         frames.append(
             storage.read_csv_header(spark, paths, sep=sep).withColumn(
                 "source_file", F.col("_metadata.file_name")

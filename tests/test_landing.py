@@ -99,3 +99,24 @@ def test_carrier_file_clean(spark, sf_small, tmp_path):
             w.writerow(["" if code is None else code, "" if name is None else name])
     cleaned = jobs.clean_carriers_file(spark, str(path), str(tmp_path / "silver"))
     assert_same_rows(cleaned.collect(), duckdb_rows(sf_small, ref.CLEAN_CARRIERS_TABLE))
+
+
+def test_catalogue_headers_give_the_same_groups(spark, landed, sf_small):
+    from pyspark.sql import functions as F
+
+    catalogue = spark.read.parquet(f"{sf_small}/file_headers.parquet").filter(F.col("folder") == "flights")
+    scanned = landing.layout_groups(spark, landed)
+    listed = landing.layout_groups(spark, landed, catalogue)
+    norm = lambda g: {k: sorted(os.path.basename(p) for p in v) for k, v in g.items()}
+    assert norm(scanned) == norm(listed)
+
+
+def test_airport_csv_text_is_exact(spark, sf_small, tmp_path):
+    from aerolake import jobs
+
+    back = {r["_c0"]: r for r in jobs.convert_airports_to_csv(spark, sf_small, str(tmp_path / "a")).collect()}
+    src = duckdb.connect().execute(f"SELECT * FROM '{sf_small}/airport_records.parquet'").fetchall()
+    assert len(back) == len(src)
+    for row in src:
+        want = [None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in row]
+        assert list(back[str(row[0])]) == want
