@@ -251,6 +251,7 @@ def enrich_flights_gold(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def count_flights_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean flights per extract year."""
     return reports.count_by_year(clean(spark, source_dir))
 
 
@@ -269,38 +270,47 @@ def last_departures(
 def flights_after_date_preview(
     spark: SparkSession, source_dir: str, year: int = 2019, after_date: str = "2009-01-05", n: int = 5
 ) -> DataFrame:
+    """A quick look: a few clean flights of one year dated after a given date."""
     return reports.preview_after_date(clean(spark, source_dir, [year]), after_date, n)
 
 
 def year_over_year_carrier_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier's clean flights per year against its count the year before."""
     return reports.year_over_year_growth(clean(spark, source_dir))
 
 
 def rolling_7day_delay_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per origin and date, flights and mean departure delay over the seven days ending that date."""
     return reports.rolling_7day_delay(clean(spark, source_dir))
 
 
 def median_air_time_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median air time of every directed route."""
     return reports.median_air_time_by_route(clean(spark, source_dir))
 
 
 def carrier_share_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier's share of departures at each origin per extract year."""
     return reports.carrier_share_by_airport(clean(spark, source_dir))
 
 
 def daily_first_and_last_departures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per origin and date, the earliest and latest departure and the number of departures."""
     return reports.daily_first_and_last(clean(spark, source_dir))
 
 
 def monthly_flights_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per carrier and calendar year with the flights of each month side by side."""
     return reports.monthly_pivot(clean(spark, source_dir))
 
 
 def delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departure delays in 15-minute buckets per extract year."""
     return reports.delay_histogram(clean(spark, source_dir))
 
 
 def carrier_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights per year and carrier with yearly subtotals and a grand total."""
     return reports.carrier_year_rollup(clean(spark, source_dir))
 
 
@@ -313,38 +323,47 @@ def carrier_monthly_delays(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def airport_monthly_departures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per origin and calendar month, departures, distinct destinations and mean delay."""
     return reports.airport_monthly_departures(clean(spark, source_dir))
 
 
 def route_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per directed route, flights, carriers, mean air time and distance range."""
     return reports.route_summary(clean(spark, source_dir))
 
 
 def top_routes_per_year(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest directed routes of each extract year."""
     return reports.top_routes_per_year(clean(spark, source_dir), k)
 
 
 def carrier_ontime_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carriers ranked within each year by their share of flights under 15 minutes late."""
     return reports.carrier_ontime_ranking(clean(spark, source_dir))
 
 
 def departures_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures and mean delay per hour of day within each extract year."""
     return reports.departures_by_hour(clean(spark, source_dir))
 
 
 def busiest_days(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k flight dates with the most flights in each extract year."""
     return reports.busiest_days(clean(spark, source_dir), k)
 
 
 def weekday_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, mean delay and share delayed per weekday within each extract year."""
     return reports.weekday_delay_profile(clean(spark, source_dir))
 
 
 def flight_number_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct directed routes served by each carrier flight number per year."""
     return reports.flight_number_routes(clean(spark, source_dir))
 
 
 def delay_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean departure delay and air time per 500-mile distance band."""
     return reports.delay_by_distance_band(clean(spark, source_dir))
 
 
@@ -352,40 +371,49 @@ def delay_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def airports_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean airports per country, and how many carry a usable code."""
     return quality.airports_by_country(lookups.airports(spark, source_dir))
 
 
 def unknown_carrier_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier codes of clean flights missing from the clean carrier list."""
     return quality.unknown_carrier_codes(clean(spark, source_dir), lookups.carriers(spark, source_dir))
 
 
 def unknown_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Origin and destination codes of clean flights that no clean airport carries."""
     return quality.unknown_airport_codes(clean(spark, source_dir), lookups.airports(spark, source_dir))
 
 
 def carrier_codes_with_many_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier codes that keep two or more names after cleaning."""
     return quality.carrier_codes_with_many_names(lookups.carriers(spark, source_dir))
 
 
 def duplicate_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airport codes carried by two or more clean airport rows."""
     return quality.duplicate_airport_codes(lookups.airports(spark, source_dir))
 
 
 def late_filed_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean flights dated outside the year of the extract they were filed in."""
     return quality.late_filed_flights(clean(spark, source_dir))
 
 
 def repeated_flight_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean rows that occur more than once, with their number of copies."""
     return quality.repeated_flight_rows(clean(spark, source_dir))
 
 
 def implausible_speeds(
     spark: SparkSession, source_dir: str, min_mph: float = 60.0, max_mph: float = 700.0
 ) -> DataFrame:
+    """Clean flights whose distance over air time is unknown, too slow or too fast."""
     return quality.implausible_speeds(clean(spark, source_dir), min_mph, max_mph)
 
 
 def distance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Directed routes whose clean flights disagree on the distance."""
     return quality.distance_conflicts(clean(spark, source_dir))
 
 
@@ -393,27 +421,32 @@ def distance_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_cause_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes of arrival delay by cause per year and carrier, from the raw cause columns."""
     cols = {"carrier_code": extracts.CARRIER_ALIASES, **{raw: (raw,) for raw, _ in extracts.DELAY_CAUSES}}
     return extracts.delay_cause_totals(extracts.raw_lines(spark, source_dir, cols))
 
 
 def cancellations_and_diversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled and diverted lines per year and carrier, from the long-layout raw lines."""
     cols = {"carrier_code": ("OP_CARRIER",), "CANCELLED": ("CANCELLED",), "DIVERTED": ("DIVERTED",)}
     lines = extracts.raw_lines(spark, source_dir, cols, tables=[flight_plan.LONG_TABLE])
     return extracts.cancellations_and_diversions(lines)
 
 
 def taxi_out_by_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Taxi-out minutes per origin and year, from the raw column."""
     lines = extracts.raw_lines(spark, source_dir, {"ORIGIN": ("ORIGIN",), "TAXI_OUT": ("TAXI_OUT",)})
     return extracts.taxi_out_by_airport(lines)
 
 
 def arrival_delay_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrival delay per directed route, from the raw column."""
     cols = {"ORIGIN": ("ORIGIN",), "DEST": ("DEST",), "ARR_DELAY": ("ARR_DELAY",)}
     return extracts.arrival_delay_by_route(extracts.raw_lines(spark, source_dir, cols))
 
 
 def delay_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long-layout lines whose departure delay disagrees with scheduled and actual times."""
     cols = {c: (c,) for c in (
         "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY",
     )}
@@ -422,11 +455,13 @@ def delay_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_profile_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in every raw column of every landed extract file."""
     frames = [extracts.null_profile_by_file(raw) for raw in flight_plan.raw_extracts(spark, source_dir)]
     return frames[0].unionByName(frames[1])
 
 
 def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The narrowest type every non-null value of each raw column parses as."""
     frames = [
         extracts.infer_column_types(storage.read_table(spark, source_dir, name), name)
         for name in (flight_plan.LONG_TABLE, flight_plan.SHORT_TABLE, lookups.CARRIER_TABLE)
@@ -435,6 +470,7 @@ def infer_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_headers(spark: SparkSession, source_dir: str, folder: str = "flights") -> DataFrame:
+    """Whether each landed file's header has the same set of names as the baseline file."""
     return audits.audit_headers(storage.read_table(spark, source_dir, "file_headers"), folder)
 
 
@@ -510,14 +546,17 @@ def airport_rank(spark: SparkSession, source_dir: str, damping: float = 0.85) ->
 
 
 def approx_distinct_routes_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct directed routes per carrier and year, in small memory."""
     return sketches.approx_distinct_routes(clean(spark, source_dir))
 
 
 def approx_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile departure delay per carrier."""
     return sketches.approx_delay_percentiles(clean(spark, source_dir))
 
 
 def approx_top_routes(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Routes carrying at least a given share of all clean flights, with their counts."""
     return sketches.heavy_routes(clean(spark, source_dir), share)
 
 

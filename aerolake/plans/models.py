@@ -17,7 +17,6 @@ from aerolake.specs import CLEAN_NAMES
 
 DELAY_THRESHOLD = 15
 CATEGORICAL = ("carrier_code", "origin", "dest", "month", "weekday", "dep_hour")
-NUMERIC = ("distance", "air_time")
 
 
 def delay_features(flights: DataFrame) -> DataFrame:
