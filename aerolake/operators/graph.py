@@ -4,8 +4,8 @@ components and a weighted random-walk score.
 Each iteration is a join and an aggregation over edge and node tables; node
 state is materialised with ``DataFrame.checkpoint`` (reliable storage under the
 shared checkpoint folder) so lineage stays short and a lost executor only costs
-the current step. The node table is broadcast only when its counted size is
-within a bound; otherwise the joins shuffle.
+the current step. Component labels are broadcast only when the counted number
+of nodes is within a bound; the random-walk scores are never broadcast.
 """
 
 from __future__ import annotations
@@ -117,7 +117,14 @@ def random_walk_scores(
     dangling nodes are zero); the scores are x / sum(x), which equals the
     fixed point that spreads dangling mass evenly. No per-step global sum is
     needed, so several steps run in one plan between checkpoints.
+
+    The transition table is hash-partitioned by source node once and stored; the
+    score vector comes out of each step's aggregation partitioned the same way,
+    so a step shuffles only the summed contributions and nothing is broadcast,
+    whatever the number of nodes.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     nodes = nodes_of(edges).checkpoint()
     n = nodes.count()
@@ -127,30 +134,31 @@ def random_walk_scores(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
         .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
+        .repartition(parts, "src")
         .checkpoint()
     )
     base = (1.0 - damping) / n
-    x = nodes.withColumn("x", F.lit(1.0 / n))
+    x = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("x")).repartition(parts, "src").checkpoint()
     done = 0
     while done < max_iter:
         previous = x
         for _ in range(check_every):
             x = (
-                probs.join(_maybe_broadcast(x.withColumnRenamed("node", "src"), n), "src")
-                .groupBy(F.col("dst").alias("node"))
+                probs.join(x, "src")
+                .groupBy(F.col("dst").alias("src"))
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"))
             )
         x = x.checkpoint()
         done += check_every
         change = (
-            x.join(_maybe_broadcast(previous.withColumnRenamed("x", "x_prev"), n), "node")
+            x.join(previous.withColumnRenamed("x", "x_prev"), "src")
             .agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))))
             .first()[0]
         )
         if change is not None and change < tol:
             break
     total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("node"), (F.col("x") / F.lit(total)).alias("score"))
+    return x.select(F.col("src").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def rank_desc(df: DataFrame, score: str, rank_col: str = "rank") -> DataFrame:
