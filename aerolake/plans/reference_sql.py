@@ -396,3 +396,20 @@ CARRIER_CODES_AS_TEXT = (
     "SELECT OP_UNIQUE_CARRIER FROM flight_rows_b) WHERE raw IS NOT NULL"
 )
 CARRIER_LIST_TEXT = "SELECT Code, Description FROM carrier_codes"
+
+# Route network: breadth-first hops and connected components by recursive search.
+MIN_HOPS_FROM_BUSIEST_ORIGIN = (
+    "WITH RECURSIVE clean AS (" + CLEAN_FLIGHTS + "), "
+    "edges AS (SELECT DISTINCT origin AS src, dest AS dst FROM clean), "
+    "start AS (SELECT origin FROM clean GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1), "
+    "bfs(node, hops) AS (SELECT origin, 0 FROM start UNION "
+    "SELECT e.dst, b.hops + 1 FROM bfs b JOIN edges e ON e.src = b.node WHERE b.hops < 64) "
+    "SELECT node AS airport_code, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY node"
+)
+ROUTE_NETWORK_COMPONENTS = (
+    "WITH RECURSIVE clean AS (" + CLEAN_FLIGHTS + "), "
+    "links AS (SELECT DISTINCT origin AS a, dest AS b FROM clean UNION SELECT DISTINCT dest, origin FROM clean), "
+    "reach(node, member) AS (SELECT a, a FROM links UNION SELECT l.b, r.member FROM reach r JOIN links l ON l.a = r.node), "
+    "labels AS (SELECT node, min(member) AS component FROM reach GROUP BY node) "
+    "SELECT node AS airport_code, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"
+)
