@@ -332,6 +332,11 @@ def route_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.route_summary(clean(spark, source_dir))
 
 
+def route_delay_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile departure delay of every directed route."""
+    return reports.route_delay_percentiles(clean(spark, source_dir))
+
+
 def top_routes_per_year(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k busiest directed routes of each extract year."""
     return reports.top_routes_per_year(clean(spark, source_dir), k)

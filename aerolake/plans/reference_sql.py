@@ -413,3 +413,12 @@ ROUTE_NETWORK_COMPONENTS = (
     "labels AS (SELECT node, min(member) AS component FROM reach GROUP BY node) "
     "SELECT node AS airport_code, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"
 )
+
+ROUTE_DELAY_PERCENTILES = (
+    CLEAN
+    + "SELECT origin, dest, n AS flights, "
+    "CAST(max(CASE WHEN rn = ceil(0.5 * n) THEN dep_delay END) AS INTEGER) AS p50_delay, "
+    "CAST(max(CASE WHEN rn = ceil(0.9 * n) THEN dep_delay END) AS INTEGER) AS p90_delay FROM "
+    "(SELECT origin, dest, dep_delay, row_number() OVER (PARTITION BY origin, dest ORDER BY dep_delay) AS rn, "
+    "count(*) OVER (PARTITION BY origin, dest) AS n FROM clean) GROUP BY origin, dest, n"
+)

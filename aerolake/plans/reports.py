@@ -247,3 +247,23 @@ def preview_after_date(flights: DataFrame, after_date: str = "2009-01-05", n: in
     return transforms.preview_rows(
         transforms.filter_after_date(flights, "flight_date", after_date), n
     ).select(*FLIGHT_NAMES)
+
+
+def route_delay_percentiles(flights: DataFrame) -> DataFrame:
+    """Exact median and 90th-percentile departure delay of every directed route.
+
+    The q-quantile is the delay at position ceil(q * n) of the route's sorted
+    delays. Delays are first reduced to (delay, count) pairs per route, so a
+    busy route costs as many rows as it has distinct delays, not flights.
+    """
+    hist = flights.groupBy("origin", "dest", "dep_delay").agg(F.count(F.lit(1)).alias("c"))
+    route = Window.partitionBy("origin", "dest")
+    upto = route.orderBy("dep_delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("cum", F.sum("c").over(upto)).withColumn("n", F.sum("c").over(route))
+
+    def at(q: float) -> F.Column:
+        return F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * q), F.col("dep_delay")))
+
+    return ranked.groupBy("origin", "dest").agg(
+        F.first("n").alias("flights"), at(0.5).alias("p50_delay"), at(0.9).alias("p90_delay")
+    )

@@ -77,6 +77,7 @@ CASES = {
     "format_timestamp": (jobs.format_timestamp, ref.FORMATTED_CLOCKS),
     "cast_string": (jobs.cast_string, ref.CARRIER_CODES_AS_TEXT),
     "min_hops_from_airport": (jobs.min_hops_from_airport, ref.MIN_HOPS_FROM_BUSIEST_ORIGIN),
+    "route_delay_percentiles": (jobs.route_delay_percentiles, ref.ROUTE_DELAY_PERCENTILES),
     "route_network_components": (jobs.route_network_components, ref.ROUTE_NETWORK_COMPONENTS),
 }
 
