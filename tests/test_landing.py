@@ -56,7 +56,7 @@ def test_layouts_are_grouped_by_ordered_header(spark, landed):
     assert by_file["2019.csv"][-1] == "_c20"
 
 
-def test_build_from_csv_matches_reference(spark, landed, sf_small):
+def test_build_from_csv_matches_expected_rows(spark, landed, sf_small):
     out = os.path.join(tempfile.mkdtemp(prefix="landing-out-"), "flights")
     built = flight_plan.build_flights_from_csv(spark, landed, out)
     assert_same_rows(built.collect(), duckdb_rows(sf_small, ref.BUILD_FLIGHTS))
