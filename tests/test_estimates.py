@@ -122,3 +122,15 @@ def test_delay_model_scores_after_an_observed_write(spark, sf_small):
     # An observed write leaves session state that a fitted model's summary would drag into tasks.
     jobs.reconcile_counts(spark, sf_small).collect()
     assert jobs.predict_delay_probability(spark, sf_small).count() > 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_mid):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(256 * 1024))
+        small_splits = sorted(jobs.sample_flights_by_year(spark, sf_mid, 0.05, seed=11).collect())
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(512 * 1024 * 1024))
+        large_splits = sorted(jobs.sample_flights_by_year(spark, sf_mid, 0.05, seed=11).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert small_splits == large_splits

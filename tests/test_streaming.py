@@ -74,3 +74,32 @@ def test_hourly_windows_and_running_totals(spark):
     )
     assert sorted(r["carrier_name"] for r in alerts.collect()) == ["Bee Air", "Bee Air (1)"]
     assert alerts.filter(F.col("dep_delay") < 180).count() == 0
+
+
+def test_late_rows_within_lateness_count_and_restarts_count_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(root, "landing")
+    hourly_out, hourly_ck = os.path.join(root, "h"), os.path.join(root, "hck")
+    run_out, run_ck = os.path.join(root, "r"), os.path.join(root, "rck")
+    alert_out, alert_ck = os.path.join(root, "a"), os.path.join(root, "ack")
+    carriers = spark.createDataFrame([("AA", "Aye Air")], "carrier_code string, carrier_name string")
+
+    first = [_flight(LONG_LAYOUT, "OP_CARRIER", "2018-02-01", "AA", "1000.0", "190.0")]
+    _land(spark, landing, "2018.csv", LONG_LAYOUT, first, 1_700_000_000)
+    flights_stream.hourly_departures(spark, landing, hourly_out, hourly_ck)
+    flights_stream.running_carrier_delays(spark, landing, run_out, run_ck)
+    flights_stream.long_delay_alerts(spark, landing, carriers, alert_out, alert_ck)
+
+    # A file landing later holds a flight dated a week earlier: within the 14-day lateness.
+    late = [_flight(SHORT_LAYOUT, "OP_UNIQUE_CARRIER", "2018-01-25", "AA", "1015.0", "200.0")]
+    _land(spark, landing, "2019.csv", SHORT_LAYOUT, late, 1_700_100_000)
+    hourly = flights_stream.hourly_departures(spark, landing, hourly_out, hourly_ck)
+    got = {str(r["window_start"]): r["departures"] for r in hourly.collect()}
+    assert got == {"2018-02-01 10:00:00": 1, "2018-01-25 10:00:00": 1}
+
+    running = flights_stream.running_carrier_delays(spark, landing, run_out, run_ck).collect()
+    assert [(r[0], r[1], r[2]) for r in running] == [("AA", 2, 195.0)]
+
+    alerts = flights_stream.long_delay_alerts(spark, landing, carriers, alert_out, alert_ck)
+    assert alerts.count() == 2
+    assert flights_stream.long_delay_alerts(spark, landing, carriers, alert_out, alert_ck).count() == 2
