@@ -14,6 +14,8 @@ so a stopped job resumes where it stopped and no file is read twice:
   carrier names.
 
 Every job runs with ``availableNow``: it processes what has landed and stops.
+``files_per_batch`` sets how many landed files one micro-batch takes; results do
+not depend on it, only batch sizes do.
 """
 
 from __future__ import annotations
@@ -83,9 +85,11 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+def ingest(
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Append every newly landed extract's clean rows to the flights table, exactly once."""
-    rows = clean_stream(extract_stream(spark, landing_dir))
+    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch))
     _run(
         rows.writeStream.format("parquet").outputMode("append").partitionBy("source_year")
         .option("path", table_path),
@@ -117,6 +121,7 @@ def hourly_departures(
     out_path: str,
     checkpoint: str,
     lateness: str = "14 days",
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Departures per origin in tumbling event-time hours, tolerating late-filed rows.
 
@@ -125,7 +130,7 @@ def hourly_departures(
     still open in the query's state, read with the state data source, so it
     holds every window seen so far, each exactly once.
     """
-    rows = clean_stream(extract_stream(spark, landing_dir)).withColumn("event_time", event_time())
+    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch)).withColumn("event_time", event_time())
     counts = (
         rows.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"), "origin")
@@ -146,14 +151,16 @@ def hourly_departures(
     return emitted.select("origin", _utc_wall_clock(F.col("window_start")).alias("window_start"), "departures")
 
 
-def running_carrier_delays(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str) -> DataFrame:
+def running_carrier_delays(
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+) -> DataFrame:
     """Running flights and mean departure delay per carrier, rewritten after every batch.
 
     The totals live in the query's state; each batch replaces the table with the
     current totals, so a retried batch writes the same table again.
     """
     totals = (
-        clean_stream(extract_stream(spark, landing_dir))
+        clean_stream(extract_stream(spark, landing_dir, files_per_batch))
         .groupBy("carrier_code")
         .agg(F.count(F.lit(1)).alias("flights"), F.sum("dep_delay").alias("delay_sum"))
     )
@@ -174,6 +181,7 @@ def long_delay_alerts(
     out_path: str,
     checkpoint: str,
     threshold: int = 180,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """One alert row per streamed clean flight delayed ``threshold`` minutes or more.
 
@@ -181,7 +189,9 @@ def long_delay_alerts(
     clean carrier list: one row per matching name, or a null name when none
     matches. Alerts go through the file sink, so none is lost or doubled.
     """
-    late = clean_stream(extract_stream(spark, landing_dir)).filter(F.col("dep_delay") >= threshold)
+    late = clean_stream(extract_stream(spark, landing_dir, files_per_batch)).filter(
+        F.col("dep_delay") >= threshold
+    )
     names = sized_broadcast(carriers.select("carrier_code", "carrier_name"))
     alerts = late.join(names, "carrier_code", "left").select(*CLEAN_NAMES, "carrier_name")
     _run(alerts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
