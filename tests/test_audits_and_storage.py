@@ -72,3 +72,21 @@ def test_rebuilding_one_year_leaves_other_files_alone(spark, sf_small):
     assert sorted(again.collect()) == full
     assert {y: files(y) for y in (2013, 2015)} == before
     assert sorted(flight_plan.rebuild_year(spark, sf_small, path, 2014).collect()) == full
+
+
+def test_rebuild_repairs_a_partly_written_or_stale_year(spark, sf_small):
+    import shutil
+
+    path = os.path.join(tempfile.mkdtemp(prefix="repair-test-"), "flights")
+    flight_plan.build_flights(spark, sf_small, path)
+    full = sorted(flight_plan.read_flights(spark, path).collect())
+    year_dir = os.path.join(path, "source_year=2014")
+    parts = sorted(f for f in os.listdir(year_dir) if f.endswith(".parquet"))
+    # Simulate a stopped run: the year lost its data files and picked up a stale file of another year.
+    for f in parts:
+        os.remove(os.path.join(year_dir, f))
+    stale = next(f for f in os.listdir(os.path.join(path, "source_year=2013")) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(path, "source_year=2013", stale), os.path.join(year_dir, "stale.parquet"))
+    assert sorted(flight_plan.read_flights(spark, path).collect()) != full
+    repaired = flight_plan.rebuild_year(spark, sf_small, path, 2014)
+    assert sorted(repaired.collect()) == full
