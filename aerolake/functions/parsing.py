@@ -11,16 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted raw forms.
-# A clock time: one to four digits, optionally followed by a point and zeros.
-CLOCK_PATTERN = r"^[0-9]{1,4}(\.0+)?$"
+# A clock time: one to four digits, optionally followed by a point and zeros,
+# limited to digits that read as a valid time once padded to HHMM (minutes below
+# 60 and, with four digits, hours below 24).
+VALID_CLOCK_PATTERN = r"^([0-9]|[0-5][0-9]|[0-9][0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9])(\.0+)?$"
 # A whole or decimal number: sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A calendar date written year-month-day with unpadded month and day allowed.
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,14 +59,9 @@ def whole_number(c: Column | str) -> Column:
     """
     raw = _col(c)
     # The cast runs only on text already shaped like a number: a failed cast is costly.
-    as_double = F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
-    truncated = F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double))
-    ok = (
-        as_double.isNotNull()
-        & (truncated >= F.lit(INT_MIN))
-        & (truncated <= F.lit(INT_MAX))
-    )
-    return F.when(ok, truncated.cast("int"))
+    # A double-to-int try_cast truncates toward zero and gives null outside the
+    # 32-bit range, so the value is named once and the plan stays small.
+    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double").try_cast("int"))
 
 
 def clock_time(c: Column | str) -> Column:
@@ -75,15 +69,13 @@ def clock_time(c: Column | str) -> Column:
 
     Valid text is one to four digits, optionally followed by a point and zeros.
     Hours must be below 24 and minutes below 60, so ``'2400.0'`` and ``'960.0'``
-    give null, as does anything with blanks, a sign or other characters. The
-    digits are padded to ``HHMM`` and checked as text, with no number formatting.
+    give null, as does anything with blanks, a sign or other characters. One
+    pattern checks the form and the ranges; the digits are then padded to
+    ``HHMM`` and a colon is inserted, with no number formatting.
     """
     raw = _col(c)
     hhmm = F.lpad(F.substring_index(raw, ".", 1), 4, "0")
-    hh = F.substring(hhmm, 1, 2)
-    mm = F.substring(hhmm, 3, 2)
-    ok = raw.rlike(CLOCK_PATTERN) & (hh < F.lit("24")) & (mm < F.lit("60"))
-    return F.when(ok, F.concat(hh, F.lit(":"), mm))
+    return F.when(raw.rlike(VALID_CLOCK_PATTERN), F.overlay(hhmm, F.lit(":"), 3, 0))
 
 
 def flight_date(c: Column | str) -> Column:
