@@ -422,3 +422,34 @@ ROUTE_DELAY_PERCENTILES = (
     "(SELECT origin, dest, dep_delay, row_number() OVER (PARTITION BY origin, dest ORDER BY dep_delay) AS rn, "
     "count(*) OVER (PARTITION BY origin, dest) AS n FROM clean) GROUP BY origin, dest, n"
 )
+
+
+def _null_counts(table: str) -> str:
+    return (
+        f'UNPIVOT (SELECT source_file, count(*) AS "#lines", count(COLUMNS(* EXCLUDE (source_file))) '
+        f'FROM {table} GROUP BY source_file) '
+        f'ON COLUMNS(* EXCLUDE (source_file, "#lines")) INTO NAME column_name VALUE non_null'
+    )
+
+
+NULL_PROFILE_BY_FILE = (
+    'SELECT source_file, column_name, "#lines" AS lines, "#lines" - non_null AS nulls, '
+    '("#lines" - non_null) / "#lines" AS null_share '
+    f"FROM ({_null_counts('flight_rows')} UNION ALL {_null_counts('flight_rows_b')})"
+)
+
+_HEADER_NAMES = (
+    "list_distinct(list_transform(string_split(header_line, ','), "
+    "lambda x, i: CASE WHEN x = '' THEN '_c' || (i - 1) ELSE x END))"
+)
+
+AUDIT_FLIGHT_HEADERS = (
+    f"WITH files AS (SELECT file_name, {_HEADER_NAMES} AS names FROM file_headers WHERE folder = 'flights'), "
+    "base AS (SELECT names AS base FROM files ORDER BY file_name COLLATE \"binary\" LIMIT 1) "
+    "SELECT file_name, "
+    "len(list_filter(base, lambda b: NOT list_contains(names, b))) = 0 "
+    "AND len(list_filter(names, lambda n: NOT list_contains(base, n))) = 0 AS matches, "
+    "list_sort(list_filter(base, lambda b: NOT list_contains(names, b))) AS missing, "
+    "list_sort(list_filter(names, lambda n: NOT list_contains(base, n))) AS extra "
+    "FROM files, base"
+)

@@ -79,6 +79,8 @@ CASES = {
     "min_hops_from_airport": (jobs.min_hops_from_airport, ref.MIN_HOPS_FROM_BUSIEST_ORIGIN),
     "route_delay_percentiles": (jobs.route_delay_percentiles, ref.ROUTE_DELAY_PERCENTILES),
     "route_network_components": (jobs.route_network_components, ref.ROUTE_NETWORK_COMPONENTS),
+    "null_profile_by_file": (jobs.null_profile_by_file, ref.NULL_PROFILE_BY_FILE),
+    "audit_headers": (jobs.audit_headers, ref.AUDIT_FLIGHT_HEADERS),
 }
 
 
