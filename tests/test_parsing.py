@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -15,6 +16,8 @@ CLOCKS = {
 NUMBERS = {
     "12.0": 12, "-3.7": -3, "1e2": 100, "NaN": None, "3000000000": None, "inf": None,
     "2147483647": 2147483647, "-2147483648": -2147483648, "7d": None, "": None,
+    "2147483647.9": 2147483647, "-2147483648.5": -2147483648, "2147483648": None, "-2147483649": None,
+    "1e400": None, "-0.5": 0, "+7": 7, ".5": 0, "5.": 5, "Infinity": None, " 12": None,
 }
 DATES = {
     "2019-1-5": datetime.date(2019, 1, 5), "2019-01-05": datetime.date(2019, 1, 5), "1/5/2019": None,
@@ -46,6 +49,21 @@ def test_all_valid_clock_values_round_trip(spark, ansi):
     assert got == {f"{h * 100 + m}.0": f"{h:02d}:{m:02d}" for h in range(24) for m in range(60)}
 
 
+def _clock_rule(text):
+    """The clock rule written out directly: pad the digits to HHMM, check the ranges."""
+    m = re.fullmatch(r"([0-9]{1,4})(\.0+)?", text)
+    if not m:
+        return None
+    d = m.group(1).zfill(4)
+    return f"{d[:2]}:{d[2:]}" if d[:2] < "24" and d[2:] < "60" else None
+
+
+def test_clock_time_on_every_digit_string(spark, ansi):
+    values = [str(n).zfill(w) + tail for w in range(1, 5) for n in range(10**w) for tail in ("", ".0", ".00", ".5")]
+    got = _parse(spark, values, parsing.clock_time)
+    assert got == {v: _clock_rule(v) for v in values}
+
+
 def test_whole_number(spark, ansi):
     assert _parse(spark, NUMBERS, parsing.whole_number) == NUMBERS
 
