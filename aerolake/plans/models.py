@@ -76,9 +76,16 @@ def predict_delay(
 def forecast_monthly(flights: DataFrame, horizon: int = 12) -> DataFrame:
     """Seasonal forecast of each carrier's monthly flights after the data ends.
 
-    forecast(month) = flights in the same month a year earlier x the carrier's
-    growth (last twelve months over the twelve before, 1 when unknown). The
-    last month of data is one scalar; everything else is grouped per carrier.
+    forecast(carrier, month) = the carrier's level x the seasonal index of the
+    calendar month. The seasonal index of a calendar month is the mean, over
+    complete calendar years, of that month's flights (all carriers) over the
+    year's mean month; pooling carriers keeps it steady for small carriers. The
+    level is the carrier's mean seasonally adjusted monthly flights over the
+    last twelve months of data, counted from its first month in that window,
+    so a carrier that stopped flying gets 0 and a new one is not diluted.
+    Only the last month of data comes back as a scalar; all other work is
+    grouped per carrier or per month, which stays small however many flights
+    there are.
     """
     monthly = (
         flights.groupBy("carrier_code", F.trunc("flight_date", "month").alias("month"))
@@ -87,28 +94,35 @@ def forecast_monthly(flights: DataFrame, horizon: int = 12) -> DataFrame:
     )
     last = monthly.agg(F.max("month")).first()[0]
     last_lit = F.lit(last)
-    recent = F.col("month") > F.add_months(last_lit, -12)
-    before = (F.col("month") > F.add_months(last_lit, -24)) & ~recent
-    growth = monthly.groupBy("carrier_code").agg(
-        F.sum(F.when(recent, F.col("flights"))).alias("recent"),
-        F.sum(F.when(before, F.col("flights"))).alias("before"),
-    ).select(
-        "carrier_code",
-        F.coalesce(F.col("recent") / F.col("before"), F.lit(1.0)).alias("growth"),
+    totals = monthly.groupBy("month").agg(F.sum("flights").alias("total"))
+    years = totals.groupBy(F.year("month").alias("year")).agg(
+        F.avg("total").alias("mean_month"), F.count(F.lit(1)).alias("months")
     )
-    steps = growth.select(
-        "carrier_code", "growth", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ).select(
-        "carrier_code",
-        "growth",
-        F.add_months(last_lit, F.col("step")).alias("forecast_month"),
-        F.add_months(last_lit, F.col("step") - 12).alias("base_month"),
+    season = (
+        totals.join(years.filter(F.col("months") == 12), F.year("month") == F.col("year"))
+        .groupBy(F.month("month").alias("calendar_month"))
+        .agg(F.avg(F.col("total") / F.col("mean_month")).alias("season_index"))
     )
-    base = monthly.select(
-        "carrier_code", F.col("month").alias("base_month"), F.col("flights").alias("base_flights")
+    index = F.coalesce(F.col("season_index"), F.lit(1.0))
+    recent = F.col("month") > F.add_months(last_lit, -12)
+    level = (
+        monthly.join(season, F.month("month") == F.col("calendar_month"), "left")
+        .groupBy("carrier_code")
+        .agg(
+            F.sum(F.when(recent, F.col("flights") / index)).alias("adjusted"),
+            F.min(F.when(recent, F.col("month"))).alias("first_recent"),
+        )
+        .select(
+            "carrier_code",
+            F.coalesce(
+                F.col("adjusted") / (F.months_between(last_lit, F.col("first_recent")) + 1),
+                F.lit(0.0),
+            ).alias("level"),
+        )
     )
-    return steps.join(base, ["carrier_code", "base_month"], "left").select(
-        "carrier_code",
-        "forecast_month",
-        (F.coalesce(F.col("base_flights"), F.lit(0)) * F.col("growth")).alias("forecast_flights"),
+    steps = level.select(
+        "carrier_code", "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    ).select("carrier_code", "level", F.add_months(last_lit, F.col("step")).alias("forecast_month"))
+    return steps.join(season, F.month("forecast_month") == F.col("calendar_month"), "left").select(
+        "carrier_code", "forecast_month", (F.col("level") * index).alias("forecast_flights")
     )

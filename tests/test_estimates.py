@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
 import math
-
+import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerolake import jobs
+from aerolake.plans import models
 from aerolake.plans import reference_sql as ref
 
 from helpers import duckdb_rows
@@ -118,6 +121,86 @@ def test_forecast_covers_every_carrier(spark, sf_mid):
 
 
 
+def _add_months(d, k):
+    y, m = divmod(d.month - 1 + k, 12)
+    return datetime.date(d.year + y, m + 1, 1)
+
+
+def _forecast_by_hand(rows, horizon):
+    """The seasonal forecast computed directly from (carrier, date) rows."""
+    monthly = Counter((c, d.replace(day=1)) for c, d in rows)
+    last = max(m for _, m in monthly)
+    totals = Counter()
+    for (_, m), n in monthly.items():
+        totals[m] += n
+    by_year = defaultdict(dict)
+    for m, t in totals.items():
+        by_year[m.year][m.month] = t
+    ratios = defaultdict(list)
+    for months in by_year.values():
+        if len(months) == 12:
+            mean = sum(months.values()) / 12
+            for month, t in months.items():
+                ratios[month].append(t / mean)
+    season = {month: sum(v) / len(v) for month, v in ratios.items()}
+    start = _add_months(last, -11)
+    out = {}
+    for carrier in {c for c, _ in monthly}:
+        recent = {m: n for (c, m), n in monthly.items() if c == carrier and m >= start}
+        level = 0.0
+        if recent:
+            first = min(recent)
+            span = (last.year - first.year) * 12 + last.month - first.month + 1
+            level = sum(n / season.get(m.month, 1.0) for m, n in recent.items()) / span
+        for k in range(1, horizon + 1):
+            month = _add_months(last, k)
+            out[(carrier, month)] = level * season.get(month.month, 1.0)
+    return out
+
+
+def test_forecast_matches_direct_computation(spark):
+    rows = []
+    # A partial year (left out of the seasonal index), then two complete years.
+    for year, month in [(2016, 11), (2016, 12)] + [(y, m) for y in (2017, 2018) for m in range(1, 13)]:
+        rows += [("AA", datetime.date(year, month, 1 + i % 27)) for i in range(3 + month + (year - 2016) * 2)]
+    rows += [("AA", datetime.date(2018, 7, 4))] * 5  # repeated rows each count
+    rows += [("BB", datetime.date(2018, m, 10)) for m in (10, 11, 11, 12)]  # new carrier, three months
+    rows += [("CC", datetime.date(2017, m, 2)) for m in range(1, 13)]  # stopped flying a year before the end
+    df = spark.createDataFrame(rows, "carrier_code string, flight_date date")
+    got = {(r[0], r[1]): r[2] for r in models.forecast_monthly(df, horizon=14).collect()}
+    expected = _forecast_by_hand(rows, 14)
+    assert got.keys() == expected.keys()
+    for key, value in expected.items():
+        assert math.isclose(got[key], value, rel_tol=1e-9, abs_tol=1e-9), key
+    assert all(got[("CC", m)] == 0.0 for c, m in got if c == "CC")
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_year(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    clean = jobs.clean(spark, source)
+    month = F.trunc("flight_date", "month").alias("forecast_month")
+    actual = clean.filter(F.year("flight_date") == 2019).groupBy("carrier_code", month).agg(
+        F.count(F.lit(1)).alias("flights")
+    )
+    forecast = models.forecast_monthly(clean.filter(F.col("flight_date") < "2019-01-01"), horizon=12)
+    flat = clean.filter(F.year("flight_date") == 2018).groupBy("carrier_code").agg(
+        (F.count(F.lit(1)) / 12).alias("flat")
+    )
+    scored = (
+        actual.join(forecast, ["carrier_code", "forecast_month"], "full_outer")
+        .join(flat, "carrier_code", "left")
+        .fillna(0, ["flights", "forecast_flights", "flat"])
+        .agg(
+            F.sum(F.abs(F.col("forecast_flights") - F.col("flights"))).alias("seasonal"),
+            F.sum(F.abs(F.col("flat") - F.col("flights"))).alias("flat"),
+            F.sum("flights").alias("flights"),
+        )
+        .first()
+    )
+    assert scored["seasonal"] < scored["flat"]
+    assert scored["seasonal"] / scored["flights"] < 0.1
+
+
 def test_delay_model_scores_after_an_observed_write(spark, sf_small):
     # An observed write leaves session state that a fitted model's summary would drag into tasks.
     jobs.reconcile_counts(spark, sf_small).collect()
