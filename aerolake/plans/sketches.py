@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerolake.specs import CLEAN_NAMES
 
 
-
 def approx_distinct_routes(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct directed routes per year and carrier (HyperLogLog++).
 
@@ -20,8 +19,14 @@ def approx_distinct_routes(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_delay_percentiles(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile of departure delay per carrier (GK summaries)."""
+def approx_delay_percentiles(flights: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Median, 90th and 99th percentile of departure delay per carrier (GK summaries).
+
+    A summary's rank error is at most ``1 / accuracy`` of the carrier's rows
+    (0.1% by default, a tenth of the 1% a report needs). Its size grows with
+    ``accuracy``, and every task sends one summary per carrier to the merge, so
+    a larger value mostly buys shuffle volume.
+    """
     q = F.percentile_approx("dep_delay", [0.5, 0.9, 0.99], accuracy)
     return (
         flights.groupBy("carrier_code")
