@@ -362,6 +362,11 @@ def weekday_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekday_delay_profile(clean(spark, source_dir))
 
 
+def route_changes_by_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier's routes per year, with how many are new and how many were dropped."""
+    return reports.route_changes_by_carrier(clean(spark, source_dir))
+
+
 def flight_number_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct directed routes served by each carrier flight number per year."""
     return reports.flight_number_routes(clean(spark, source_dir))

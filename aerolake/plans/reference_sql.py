@@ -453,3 +453,15 @@ AUDIT_FLIGHT_HEADERS = (
     "list_sort(list_filter(names, lambda n: NOT list_contains(base, n))) AS extra "
     "FROM files, base"
 )
+
+ROUTE_CHANGES_BY_CARRIER = (
+    CLEAN
+    + ", served AS (SELECT DISTINCT carrier_code, source_year, origin, dest FROM clean) "
+    "SELECT s.carrier_code, s.source_year, count(*) AS routes, "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM served p WHERE p.carrier_code = s.carrier_code "
+    "AND p.source_year = s.source_year - 1 AND p.origin = s.origin AND p.dest = s.dest)) AS new_routes, "
+    "(SELECT count(*) FROM served p WHERE p.carrier_code = s.carrier_code AND p.source_year = s.source_year - 1 "
+    "AND NOT EXISTS (SELECT 1 FROM served q WHERE q.carrier_code = p.carrier_code AND q.source_year = s.source_year "
+    "AND q.origin = p.origin AND q.dest = p.dest)) AS dropped_routes "
+    "FROM served s GROUP BY s.carrier_code, s.source_year"
+)

@@ -157,6 +157,35 @@ def route_summary(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_changes_by_carrier(flights: DataFrame) -> DataFrame:
+    """Per carrier and extract year: routes served, routes new since the year before, routes dropped.
+
+    A route is a directed (origin, dest) pair with at least one clean flight.
+    Every carrier-year-route is reduced to one row first, so a carrier holding
+    a large share of flights costs as many rows as it has routes. Last year's
+    routes are shifted one year forward and matched by a full outer join.
+    Rows exist for the years in which a carrier flies; a carrier's first year
+    counts all its routes as new.
+    """
+    keys = ["carrier_code", "source_year", "origin", "dest"]
+    served = flights.select(*keys).distinct()
+    now = served.withColumn("served_now", F.lit(True))
+    before = served.select(
+        "carrier_code", (F.col("source_year") + 1).alias("source_year"), "origin", "dest", F.lit(True).alias("served_before")
+    )
+    both = now.join(before, keys, "full_outer")
+    is_now, was_before = F.col("served_now").isNotNull(), F.col("served_before").isNotNull()
+    return (
+        both.groupBy("carrier_code", "source_year")
+        .agg(
+            F.count_if(is_now).alias("routes"),
+            F.count_if(is_now & ~was_before).alias("new_routes"),
+            F.count_if(was_before & ~is_now).alias("dropped_routes"),
+        )
+        .filter(F.col("routes") > 0)
+    )
+
+
 def top_routes_per_year(flights: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest directed routes of each extract year, ranked 1 to k."""
     counts = flights.groupBy("source_year", "origin", "dest").agg(F.count(F.lit(1)).alias("flights"))

@@ -169,3 +169,21 @@ def test_number_parser_matches_its_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "raw string")
     got = [r[0] for r in df.select(parsing.whole_number("raw")).collect()]
     assert got == [_number_model(v) for v in values]
+
+
+def test_route_changes_count_new_and_dropped_routes(spark):
+    rows = [
+        ("AA", 2015, "JFK", "LAX"), ("AA", 2015, "JFK", "LAX"),  # a repeated flight is one route
+        ("AA", 2015, "LAX", "JFK"),  # the reverse direction is a route of its own
+        ("AA", 2016, "JFK", "LAX"), ("AA", 2016, "BOS", "ORD"),
+        ("AA", 2018, "BOS", "ORD"),  # no flights in 2017: every 2018 route is new
+        ("BB", 2016, "JFK", "LAX"),  # another carrier's route does not count for AA
+    ]
+    flights = spark.createDataFrame(rows, "carrier_code string, source_year int, origin string, dest string")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in reports.route_changes_by_carrier(flights).collect()}
+    assert got == {
+        ("AA", 2015): (2, 2, 0),
+        ("AA", 2016): (2, 1, 1),
+        ("AA", 2018): (1, 1, 0),
+        ("BB", 2016): (1, 1, 0),
+    }

@@ -80,6 +80,7 @@ CASES = {
     "route_delay_percentiles": (jobs.route_delay_percentiles, ref.ROUTE_DELAY_PERCENTILES),
     "route_network_components": (jobs.route_network_components, ref.ROUTE_NETWORK_COMPONENTS),
     "null_profile_by_file": (jobs.null_profile_by_file, ref.NULL_PROFILE_BY_FILE),
+    "route_changes_by_carrier": (jobs.route_changes_by_carrier, ref.ROUTE_CHANGES_BY_CARRIER),
     "audit_headers": (jobs.audit_headers, ref.AUDIT_FLIGHT_HEADERS),
 }
 
