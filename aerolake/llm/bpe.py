@@ -22,14 +22,18 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.runs import parts, texts
+
 # The published split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int64(1 << 62)
 #: Pieces whose ids are remembered per worker; the memory starts anew when full.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Bytes merged side by side at once, which bounds the trees' memory.
 SIDE_BY_SIDE = 1 << 16
+#: Bytes of text encoded together.
+PART = 1 << 19
 
 
 class Vocabulary:
@@ -180,14 +184,6 @@ def _encoder(name: str) -> Encoder:
     return Encoder(Vocabulary(read_ranks(SparkFiles.get(name))))
 
 
-def _batches(texts: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
-    from aerolake.llm.runs import slices
-
-    whole = [text or "" for text in texts.to_pylist()]
-    for start, end in slices(whole, chars):
-        yield whole[start:end]
-
-
 def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     """The token ids of ``text`` as a binary column of little-endian unsigned 32-bit integers.
 
@@ -199,10 +195,10 @@ def encode(spark: SparkSession, text: Column, ranks_path: str) -> Column:
     name = os.path.basename(ranks_path)
 
     @F.arrow_udf("binary")
-    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name)
-        for batch in texts:
-            yield pa.array([x for part in _batches(batch) for x in encoder.encode(part)], pa.binary())
+        for batch in batches:
+            yield pa.array((ids for part in texts(batch, PART) for ids in encoder.encode(part)), pa.binary())
 
     return ids(text)
 
@@ -216,6 +212,7 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     def text(encoded: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name)
         for batch in encoded:
-            yield pa.array([None if x is None else encoder.decode(x) for x in batch.to_pylist()], pa.binary())
+            decoded = (None if x is None else encoder.decode(x) for part in parts(batch, PART) for x in part)
+            yield pa.array(decoded, pa.binary())
 
     return text(ids)

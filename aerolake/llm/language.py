@@ -146,11 +146,10 @@ def identify(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
             names: list[str] = []
             scores: list[np.ndarray] = [np.empty(0)]
-            for start, end in runs.slices(texts):
-                found, score = model.predict(texts[start:end])
+            for part in runs.texts(batch):
+                found, score = model.predict(part)
                 names += found
                 scores.append(score)
             yield pa.StructArray.from_arrays(

@@ -161,9 +161,8 @@ def grade(text: Column, model: GradeModel) -> Column:
     @F.arrow_udf("expected_grade double, tail double")
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            tails = [model.tails(texts[a:b]) for a, b in runs.slices(texts)] or [np.empty((0, 1))]
-            tails = np.concatenate(tails)
+            none = np.empty((0, len(model.thresholds)))
+            tails = np.concatenate([none, *map(model.tails, runs.texts(batch))])
             yield pa.StructArray.from_arrays(
                 [pa.array(tails.sum(axis=1)), pa.array(tails[:, -1].copy())], ["expected_grade", "tail"]
             )

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE, LETTER, DIGIT, SYMBOL = range(4)
 
@@ -49,6 +51,22 @@ def slices(texts: list[str], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def parts(values: pa.Array, size: int = 1 << 20) -> Iterator[list]:
+    """The strings or bytes of an Arrow array in consecutive lists of about ``size`` bytes, so few are held at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = done = 0
+    while start < len(values):
+        end = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield values.slice(start, end - start).to_pylist()
+        start, done = end, ends[end - 1]
+
+
+def texts(values: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+    """``parts`` with nulls as empty texts."""
+    for part in parts(values, size):
+        yield [text or "" for text in part]
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All code points (capped to the basic plane) and the offset of each text, plus the end."""
     joined = "\n".join(texts) + "\n"

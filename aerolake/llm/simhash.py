@@ -25,18 +25,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import component_roots
-from aerolake.llm.runs import slices
+from aerolake.llm.runs import texts
 from aerolake.llm.storage import stored
 
 SEED = 42
 
 
-def fingerprints(texts: list[str], shingle: int) -> np.ndarray:
+def fingerprints(documents: list[str], shingle: int) -> np.ndarray:
     """The 64-bit SimHash of each text's word shingles; 0 for a text without words."""
     hashes: list[int] = []
-    counts = np.zeros(len(texts), np.int64)
+    counts = np.zeros(len(documents), np.int64)
     digest = xxhash.xxh64_intdigest
-    for i, text in enumerate(texts):
+    for i, text in enumerate(documents):
         words = text.encode("utf-8", "replace").lower().split()
         if not words:
             continue
@@ -47,7 +47,7 @@ def fingerprints(texts: list[str], shingle: int) -> np.ndarray:
         spans = zip(starts[: len(words) - width + 1].tolist(), ends[width - 1 :].tolist())
         hashes += [digest(joined[start:end], SEED) for start, end in spans]
         counts[i] = len(words) - width + 1
-    out = np.zeros(len(texts), np.uint64)
+    out = np.zeros(len(documents), np.uint64)
     if not hashes:
         return out
     bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
@@ -69,9 +69,8 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     @F.arrow_udf("bigint")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            parts = [fingerprints(texts[a:b], shingle) for a, b in slices(texts)]
-            yield pa.array(np.concatenate(parts).view(np.int64) if parts else [], pa.int64())
+            prints = [fingerprints(part, shingle) for part in texts(batch)]
+            yield pa.array(np.concatenate([np.empty(0, np.uint64), *prints]).view(np.int64))
 
     return simhash(text)
 
