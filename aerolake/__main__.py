@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source", nargs="?", help="folder of landed tables, or landed files for file jobs")
     parser.add_argument("--out", help="folder for the tables a job stores")
+    parser.add_argument("--flights", help="read clean flights from this stored table instead of parsing the extracts")
     parser.add_argument("--write", help="write the result as Parquet to this path (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.out and "out_dir" in inspect.signature(fn).parameters:
         kwargs["out_dir"] = args.out
-    result = fn(spark, args.source, **kwargs)
+    with jobs.stored_flights(args.flights) if args.flights else nullcontext():
+        result = fn(spark, args.source, **kwargs)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:

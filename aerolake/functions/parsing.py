@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 # A clock time: one to four digits, optionally followed by a point and zeros,
 # limited to digits that read as a valid time once padded to HHMM (minutes below
 # 60 and, with four digits, hours below 24).
-VALID_CLOCK_PATTERN = r"^([0-9]|[0-5][0-9]|[0-9][0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9])(\.0+)?$"
+VALID_CLOCK_PATTERN = r"^([0-9]|[0-5][0-9]|[0-9][0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9])(\.0+)?\z"
 # A whole or decimal number: sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end: $ would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A calendar date written year-month-day with unpadded month and day allowed.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,14 +55,19 @@ def whole_number(c: Column | str) -> Column:
 
     ``'12.0'`` gives 12 and ``'-3.7'`` gives -3; ``'1e2'`` gives 100. Text that is
     not a plain number (``'NaN'``, ``'inf'``, blanks, suffixes) and values outside
-    the 32-bit range give null. Going through double keeps the rule the same
-    whether ANSI mode is on or off.
+    the 32-bit range give null. Only the digits before the point are converted, so
+    a long fraction can't round the number up; text with an exponent goes through
+    double.
     """
     raw = _col(c)
     # The cast runs only on text already shaped like a number: a failed cast is costly.
-    # A double-to-int try_cast truncates toward zero and gives null outside the
-    # 32-bit range, so the value is named once and the plan stays small.
-    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double").try_cast("int"))
+    whole = F.substring_index(raw, ".", 1)
+    return F.when(
+        raw.rlike(NUMBER_PATTERN),
+        F.when(F.lower(raw).contains("e"), raw.try_cast("double").try_cast("int"))
+        .when(whole.isin("", "+", "-"), 0)
+        .otherwise(whole.try_cast("int")),
+    )
 
 
 def clock_time(c: Column | str) -> Column:
@@ -89,7 +95,7 @@ def flight_date(c: Column | str) -> Column:
 
 def clock_minutes(n: Column) -> Column:
     """Minutes after midnight of an ``hhmm`` whole number (2400 gives 1440)."""
-    return F.floor(n / 100).cast("int") * 60 + F.pmod(n, F.lit(100))
+    return F.floor(n / 100) * 60 + F.pmod(n, F.lit(100))
 
 
 def hour_of_clock(hhmm: Column | str) -> Column:

@@ -9,7 +9,9 @@ read back from storage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +38,34 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else fresh_folder(spark, name)
 
 
-def clean(spark: SparkSession, source_dir: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """Clean flights of ``years`` computed from the landed extracts."""
-    return flight_plan.clean_flights(spark, source_dir, years)
+_stored_flights: ContextVar[str | None] = ContextVar("stored_flights", default=None)
+
+
+@contextmanager
+def stored_flights(path: str) -> Iterator[None]:
+    """Within this context, jobs read clean flights from the table stored at ``path``.
+
+    They then scan typed columns of the years they need instead of parsing the
+    landed extracts again. Lookups still come from the job's source folder.
+    """
+    token = _stored_flights.set(path)
+    try:
+        yield
+    finally:
+        _stored_flights.reset(token)
+
+
+def clean(
+    spark: SparkSession,
+    source_dir: str,
+    years: Sequence[int] = DEFAULT_YEARS,
+    override: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Clean flights of ``years``: from the stored table if one is named, else from the landed extracts."""
+    path = _stored_flights.get()
+    if path:
+        return flight_plan.read_flights(spark, path).filter(F.col("source_year").isin(list(years)))
+    return flight_plan.clean_flights(spark, source_dir, years, override)
 
 
 # Flights silver table -------------------------------------------------------
@@ -117,7 +144,7 @@ def reconcile_counts(
     path = f"{root}/flights"
     obs, metrics = flight_plan.year_counts_observation(years)
     clean_rows = flight_plan.clean_flights(spark, source_dir, years).observe(obs, *metrics)
-    flight_plan.write_flights(clean_rows, path)
+    flight_plan.write_flights(clean_rows, path, years)
     observed = obs.get
     expected = audits.counts_frame(spark, {y: observed[f"y{y}"] for y in years})
     stored = flight_plan.read_flights(spark, path)
@@ -590,12 +617,14 @@ def predict_delay_probability(
     The fitted model is stored under ``out_dir`` (or a new folder of the shared root).
     """
     root = _out(spark, out_dir, "models")
-    return models.predict_delay(clean(spark, source_dir), train_years, score_year, f"{root}/delay_model")
+    return models.predict_delay(
+        clean(spark, source_dir, train_years), clean(spark, source_dir, [score_year]), f"{root}/delay_model"
+    )
 
 
 def forecast_monthly_flights(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
     """Each carrier's forecast monthly flights for ``horizon`` months after the data ends."""
-    return models.forecast_monthly(clean(spark, source_dir), horizon)
+    return models.forecast_monthly(clean(spark, source_dir, OVERRIDE_YEARS, DEFAULT_OVERRIDE), horizon)
 
 
 # Single operators over whole tables ---------------------------------------------
@@ -694,9 +723,8 @@ def sort_desc(spark: SparkSession, source_dir: str, year: int = 2019) -> DataFra
 
 
 def union_periods(spark: SparkSession, source_dir: str, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """The clean rows of each year computed as its own table, then concatenated."""
-    per_year = [clean(spark, source_dir, [y]) for y in years]
-    return transforms.union_all(per_year)
+    """The clean rows of all years in one table, one scan for each header layout."""
+    return clean(spark, source_dir, years)
 
 
 def _raw_clock_values(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def min_hops(edges: DataFrame, start: str, max_steps: int = 10_000) -> DataFrame:
+def min_hops(edges: DataFrame, start: str) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node (start has 0).
 
     Breadth-first: each step joins the newest frontier to the edges and drops
@@ -43,7 +43,9 @@ def min_hops(edges: DataFrame, start: str, max_steps: int = 10_000) -> DataFrame
     links = edges.select("src", "dst").distinct().checkpoint()
     frontier = spark.createDataFrame([(start, 0)], "node string, hops int")
     levels = [frontier]
-    for step in range(1, max_steps + 1):
+    step = 0
+    while True:
+        step += 1
         visited = levels[0]
         for level in levels[1:]:
             visited = visited.unionByName(level)
@@ -66,7 +68,7 @@ def min_hops(edges: DataFrame, start: str, max_steps: int = 10_000) -> DataFrame
     return visited.select(F.col("node").alias("airport_code"), "hops")
 
 
-def connected_components(edges: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id linked to it, ignoring direction.
 
     Min-label propagation: each step every node takes the smallest label among
@@ -80,7 +82,7 @@ def connected_components(edges: DataFrame, max_steps: int = 10_000) -> DataFrame
     )
     labels = nodes_of(edges).withColumn("label", F.col("node")).checkpoint()
     n = labels.count()
-    for _ in range(max_steps):
+    while True:
         offered = (
             links.join(_maybe_broadcast(labels.withColumnRenamed("node", "src"), n), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -108,7 +110,6 @@ def random_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread uniformly.
@@ -137,10 +138,11 @@ def random_walk_scores(
         .repartition(parts, "src")
         .checkpoint()
     )
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1, or the scores have no fixed point")
     base = (1.0 - damping) / n
     x = nodes.select(F.col("node").alias("src"), F.lit(1.0 / n).alias("x")).repartition(parts, "src").checkpoint()
-    done = 0
-    while done < max_iter:
+    while True:
         previous = x
         for _ in range(check_every):
             x = (
@@ -149,7 +151,6 @@ def random_walk_scores(
                 .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("p"))).alias("x"))
             )
         x = x.checkpoint()
-        done += check_every
         change = (
             x.join(previous.withColumnRenamed("x", "x_prev"), "src")
             .agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))))

@@ -82,7 +82,7 @@ def taxi_out_by_airport(lines: DataFrame) -> DataFrame:
     """Taxi-out minutes per origin and year, skipping lines without origin or taxi time."""
     taxi = whole_number("TAXI_OUT")
     return (
-        lines.select("source_year", F.col("ORIGIN").alias("origin"), taxi.alias("taxi"))
+        flight_plan.evaluate_once(lines.select("source_year", F.col("ORIGIN").alias("origin"), taxi.alias("taxi")))
         .filter(F.col("origin").isNotNull() & F.col("taxi").isNotNull())
         .groupBy("source_year", "origin")
         .agg(
@@ -96,8 +96,10 @@ def taxi_out_by_airport(lines: DataFrame) -> DataFrame:
 def arrival_delay_by_route(lines: DataFrame) -> DataFrame:
     """Arrival delay per directed route over lines with origin, destination and delay."""
     return (
-        lines.select(
-            F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"), whole_number("ARR_DELAY").alias("arr")
+        flight_plan.evaluate_once(
+            lines.select(
+                F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"), whole_number("ARR_DELAY").alias("arr")
+            )
         )
         .filter(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("arr").isNotNull())
         .groupBy("origin", "dest")
@@ -115,19 +117,14 @@ def delay_consistency_check(lines: DataFrame) -> DataFrame:
     Times are ``hhmm`` whole numbers turned into minutes after midnight; a line is
     inconsistent when actual - scheduled - delay is not a whole number of days.
     """
-    crs = whole_number("CRS_DEP_TIME")
-    dep = whole_number("DEP_TIME")
-    delay = whole_number("DEP_DELAY")
-    gap = F.pmod(clock_minutes(dep) - clock_minutes(crs) - delay, F.lit(1440)).cast("int")
-    return (
-        lines.filter(crs.isNotNull() & dep.isNotNull() & delay.isNotNull())
-        .withColumn("gap", gap)
-        .filter(F.col("gap") != 0)
-        .select(
-            "source_file", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM",
-            "CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY", "gap",
-        )
-    )
+    # 64 bits: any three 32-bit values can be subtracted.
+    crs, dep, delay = (whole_number(c).cast("bigint") for c in ("CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY"))
+    shown = [
+        "source_file", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY",
+    ]
+    parsed = flight_plan.evaluate_once(lines.select(*shown, crs.alias("crs"), dep.alias("dep"), delay.alias("delay")))
+    gap = F.pmod(clock_minutes(F.col("dep")) - clock_minutes(F.col("crs")) - F.col("delay"), F.lit(1440)).cast("int")
+    return parsed.withColumn("gap", gap).filter(F.col("gap") != 0).select(*shown, "gap")
 
 
 def null_profile_by_file(raw: DataFrame) -> DataFrame:
@@ -158,9 +155,9 @@ def null_profile_by_file(raw: DataFrame) -> DataFrame:
 
 
 # Candidate types, narrowest first: INT, BIGINT, DOUBLE, BOOLEAN, DATE, else STRING.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _type_code(c: F.Column) -> F.Column:

@@ -9,10 +9,13 @@ Parquet scan evaluates, and the year of a row is its file's year.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.operators import transforms
 from aerolake.sources import landing, storage
@@ -26,9 +29,11 @@ from aerolake.specs import (
     OVERRIDE_YEARS,
 )
 
+#: The stored table also names the run that wrote each row.
+STORED_SCHEMA = T.StructType([*FLIGHTS_SCHEMA, T.StructField("written_by", T.StringType(), True)])
 LONG_TABLE = "flight_rows"
 SHORT_TABLE = "flight_rows_b"
-FILE_YEAR_PATTERN = r"^([0-9]{4})\.csv$"
+FILE_YEAR_PATTERN = r"^([0-9]{4})\.csv\z"
 
 
 def raw_extracts(spark: SparkSession, source_dir: str) -> list[DataFrame]:
@@ -97,12 +102,12 @@ def select_years(
 
     The header is checked first, so a layout missing a required column fails
     before any data is read. With ``with_line_id`` each line also carries
-    ``line_index``, its position in a stored Parquet file, which identifies a
-    line independently of how Spark splits files.
+    ``line_index``, a hash of its stored file's name and its position there, which
+    identifies a line independently of how Spark splits files.
     """
     check_layout(raw)
     if with_line_id:
-        raw = raw.withColumn("line_index", F.col("_metadata.row_index"))
+        raw = raw.withColumn("line_index", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     names = file_names_for(years, override)
     return raw.filter(F.col("source_file").isin(names)).withColumn(
         "source_year", source_year("source_file", override)
@@ -158,7 +163,7 @@ def build_flights_from_csv(
     scan; the rest is the same plan as for the extract tables.
     """
     lines = [select_years(frame, years, override) for frame in landing.read_extracts(spark, landing_dir)]
-    write_flights(clean_lines(lines), table_path)
+    write_flights(clean_lines(lines), table_path, years)
     return read_flights(spark, table_path)
 
 
@@ -180,9 +185,42 @@ def year_counts_observation(years: Sequence[int]) -> tuple[Observation, list[Col
     return obs, metrics
 
 
-def write_flights(clean: DataFrame, path: str) -> None:
-    """Write clean flights partitioned by ``source_year``, replacing only the years written."""
-    storage.write_partitions(clean.select(*CLEAN_NAMES), path, ["source_year"])
+def write_flights(clean: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Write the clean flights of ``years``, replacing all that the table held of these years.
+
+    The table is partitioned by ``source_year``; other years' files stay as they
+    are. Rows name the run that wrote them, so a requested year that has no rows
+    any more is found by its old ones, and is overwritten with none.
+    """
+    spark, run = clean.sparkSession, f"build-{uuid.uuid4().hex}"
+    _write_years(clean, path, run)
+    stored = storage.read_parquet(spark, path, STORED_SCHEMA).filter(F.col("source_year").isin(list(years)))
+    emptied = stored.filter(~F.col("written_by").eqNullSafe(run)).select("source_year").distinct().collect()
+    nothing = spark.createDataFrame([], T.StructType([f for f in STORED_SCHEMA if f.name != "source_year"]))
+    for row in emptied:
+        storage.write_table(nothing, f"{path}/source_year={row['source_year']}")
+
+
+def add_flights(clean: DataFrame, path: str, run: str) -> None:
+    """Add clean flights to their years; adding again under the same ``run`` replaces what it added.
+
+    The years concerned are written anew with their other rows, in one commit.
+    """
+    spark = clean.sparkSession
+    clean = clean.select(*CLEAN_NAMES).persist()
+    years = [row["source_year"] for row in clean.select("source_year").distinct().collect()]
+    try:
+        held = storage.read_parquet(spark, path, STORED_SCHEMA)
+    except AnalysisException:  # no table yet
+        held = spark.createDataFrame([], STORED_SCHEMA)
+    others = held.filter(F.col("source_year").isin(years) & ~F.col("written_by").eqNullSafe(run))
+    _write_years(clean, path, run, others)
+    clean.unpersist()
+
+
+def _write_years(clean: DataFrame, path: str, run: str, others: DataFrame | None = None) -> None:
+    rows = clean.select(*CLEAN_NAMES).withColumn("written_by", F.lit(run))
+    storage.write_partitions(rows.unionByName(others) if others else rows, path, ["source_year"])
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
@@ -198,7 +236,7 @@ def build_flights(
     override: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Build the flights table for ``years`` at ``table_path`` and return it as stored."""
-    write_flights(clean_flights(spark, source_dir, years, override), table_path)
+    write_flights(clean_flights(spark, source_dir, years, override), table_path, years)
     return read_flights(spark, table_path)
 
 
@@ -220,11 +258,9 @@ def rebuild_year(
     year: int,
     override: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Re-run the build for one year, replacing only that year's partition.
+    """Re-run the build for one year, replacing all that the table holds of it.
 
-    Other years' files are not touched. Dynamic partition overwrite makes the
-    job idempotent: a stopped run leaves at most uncommitted staging files, and a
-    re-run replaces the year's partition whole.
+    Other years' files are not touched, and running again gives the same table.
     """
-    write_flights(clean_flights(spark, source_dir, [year], override), table_path)
+    write_flights(clean_flights(spark, source_dir, [year], override), table_path, [year])
     return read_flights(spark, table_path)

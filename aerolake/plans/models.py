@@ -52,23 +52,19 @@ def delay_model(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
-def predict_delay(
-    flights: DataFrame, train_years: Sequence[int], score_year: int, model_path: str
-) -> DataFrame:
-    """Train on ``train_years``, store the model at ``model_path`` and score ``score_year``.
+def predict_delay(past: DataFrame, scored: DataFrame, model_path: str) -> DataFrame:
+    """Train on ``past`` flights, store the model at ``model_path`` and score the ``scored`` ones.
 
     Scoring uses the stored model as loaded back: a freshly fitted model keeps a
     training summary that refers to the session, which need not be serializable.
     """
-    feats = delay_features(flights)
     # The fit makes several passes (category counts, then optimizer steps), so the
     # training rows are kept in executor memory, spilling to disk, for its duration.
-    train = feats.filter(F.col("source_year").isin(list(train_years))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = delay_features(past).persist(StorageLevel.MEMORY_AND_DISK)
     delay_model().fit(train).write().overwrite().save(model_path)
     train.unpersist()
     model = PipelineModel.load(model_path)
-    scored = model.transform(feats.filter(F.col("source_year") == score_year))
-    return scored.select(
+    return model.transform(delay_features(scored)).select(
         *CLEAN_NAMES, "delayed", vector_to_array("probability")[1].alias("probability")
     )
 

@@ -28,12 +28,16 @@ def unknown_carrier_codes(flights: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def unknown_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Origin or destination codes of clean flights that no clean airport carries."""
-    as_origin = flights.groupBy(F.col("origin").alias("airport_code")).agg(F.count(F.lit(1)).alias("as_origin"))
-    as_dest = flights.groupBy(F.col("dest").alias("airport_code")).agg(F.count(F.lit(1)).alias("as_dest"))
-    used = as_origin.join(as_dest, "airport_code", "full_outer").select(
-        "airport_code",
-        F.coalesce("as_origin", F.lit(0)).alias("as_origin"),
-        F.coalesce("as_dest", F.lit(0)).alias("as_dest"),
+    # Flights are read and counted once, by route; each route then counts for both of its ends.
+    routes = flights.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.array(
+        F.struct(F.col("origin").alias("airport_code"), F.col("n").alias("as_origin"), F.lit(0).cast("bigint").alias("as_dest")),
+        F.struct(F.col("dest").alias("airport_code"), F.lit(0).cast("bigint").alias("as_origin"), F.col("n").alias("as_dest")),
+    )
+    used = (
+        routes.select(F.inline(ends))
+        .groupBy("airport_code")
+        .agg(F.sum("as_origin").alias("as_origin"), F.sum("as_dest").alias("as_dest"))
     )
     known = sized_broadcast(airports.select("airport_code").distinct())
     return used.join(known, "airport_code", "left_anti")

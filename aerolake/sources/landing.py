@@ -2,8 +2,8 @@
 
 Spark's CSV reader applies one header to every file of a scan by position, so
 files whose headers differ (new columns, a renamed column or just a different
-order) must never share a scan. The first line of every file is taken with one
-text scan restricted to the first split of each file; files with the same
+order) must never share a scan. Each file is read up to its first line to find
+its header, and the rest of it is left unread; files with the same
 ordered header are then read together, all fields as text, each row tagged with
 its file name. Only one small row per file (its name and header) reaches the
 driver, to group the paths.
@@ -16,27 +16,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.operators import transforms
 from aerolake.operators.audits import header_names
 from aerolake.sources import storage
 
 
 def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """(file_path, file_name, header_line) for every file in ``landing_dir``."""
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(landing_dir)
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-        )
-        .filter(F.col("block_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-    )
-    return lines.groupBy("file_path", "file_name").agg(
-        F.min_by("value", "position").alias("header_line")
+    # Listing needs no content, and a limit of one line stops each text scan at once.
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir).select("path").collect()
     )
+    first_lines = [
+        spark.read.text(row["path"]).limit(1).select(
+            F.lit(row["path"]).alias("file_path"),
+            F.lit(row["path"].rsplit("/", 1)[-1]).alias("file_name"),
+            F.col("value").alias("header_line"),
+        )
+        for row in listing
+    ]
+    empty = spark.createDataFrame([], "file_path string, file_name string, header_line string")
+    return transforms.union_all(first_lines) if first_lines else empty
 
 
 def layout_groups(
@@ -45,8 +45,7 @@ def layout_groups(
     """Paths of the landed files grouped by their ordered header names.
 
     ``headers`` may supply (file_path, header_line) from a landing catalogue that
-    recorded each file's first line when it arrived; the header scan, which
-    reads the first split of every file, is then skipped. Catalogue paths are
+    recorded each file's first line when it arrived; no file is then opened to find its header. Catalogue paths are
     taken relative to ``landing_dir`` by file name.
     """
     if headers is None:
@@ -76,8 +75,3 @@ def read_extracts(
             )
         )
     return frames
-
-
-def read_lookup_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """A headered lookup file (such as the carrier list) with every field as text."""
-    return storage.read_csv_header(spark, path)

@@ -99,10 +99,13 @@ def write_csv_new(df: DataFrame, path: str, header: bool = False) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: int) -> DataFrame:
-    """Read back headerless CSV written by ``write_csv_new`` with all columns as text."""
+    """Read back headerless CSV written by ``write_csv_new`` with all columns as text.
+
+    Empty fields are null and quoted empty ones are empty text; fields may hold line breaks.
+    """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(columns)])
     return (
         spark.read.schema(schema)
-        .options(header=False, mode="FAILFAST", **CSV_QUOTING)
+        .options(header=False, mode="FAILFAST", multiLine=True, nullValue="\x01", **CSV_QUOTING)
         .csv(path)
     )

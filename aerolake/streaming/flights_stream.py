@@ -20,6 +20,7 @@ not depend on it, only batch sizes do.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import PySparkException
@@ -88,14 +89,20 @@ def _run(writer, checkpoint: str) -> None:
 def ingest(
     spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Append every newly landed extract's clean rows to the flights table, exactly once."""
+    """Append every newly landed extract's clean rows to the flights table, exactly once.
+
+    The table may hold built years already. Each micro-batch writes under a name
+    made of the checkpoint and its number, so a batch that runs again after a
+    failure replaces itself.
+    """
     rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch))
-    _run(
-        rows.writeStream.format("parquet").outputMode("append").partitionBy("source_year")
-        .option("path", table_path),
-        checkpoint,
-    )
-    return spark.read.schema(FLIGHTS_SCHEMA).parquet(table_path).select(*CLEAN_NAMES)
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
+
+    def add(batch: DataFrame, number: int) -> None:
+        flight_plan.add_flights(batch, table_path, f"stream-{stream}-{number}")
+
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
+    return flight_plan.read_flights(spark, table_path)
 
 
 def event_time() -> F.Column:
