@@ -128,15 +128,15 @@ def times_taken(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFr
 
 
 def deal(docs: DataFrame, plan: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """The mix itself: the columns of ``docs`` and ``shard``, one row for each time a document is taken.
+    """The mix itself: the rows of ``docs``, each as often as it is taken.
 
     A document's copies lie in different passes and so mostly in different
     shards. Each shard is one partition, in shuffled order.
     """
-    columns = [docs[c] for c in docs.columns]
-    each = times_taken(docs, plan, key).filter("copies > 0").withColumn("pass", F.explode(F.expr("sequence(0, copies - 1)")))
+    rows = docs.select(key, "source", F.struct(*docs.columns).alias("row"))  # columns of any name pass through
+    each = times_taken(rows, plan, key).filter("copies > 0").withColumn("pass", F.explode(F.expr("sequence(0, copies - 1)")))
     block = F.col("pass") * BLOCKS + F.shiftright(_place(key), BLOCK_BITS)
     shard = F.size(F.filter("ends", lambda end: end <= block)).alias("shard")
-    order = F.xxhash64(F.lit("shuffle"), F.col(key), F.col("pass"))
-    dealt = each.select(*columns, shard, order.alias("_order")).repartitionById(shards, "shard")
-    return dealt.sortWithinPartitions("shard", "_order").drop("_order")
+    order = F.xxhash64(F.lit("shuffle"), F.col(key), F.col("pass")).alias("order")
+    dealt = each.select("row", shard, order).repartitionById(shards, "shard")
+    return dealt.sortWithinPartitions("order").select("row.*")

@@ -80,8 +80,8 @@ class GradeModel:
 def fit(texts: list[str], grades: np.ndarray, evidence: float = 5.0, steps: int = 100, penalty: float = 1e-4) -> GradeModel:
     """Fits the model on the features that bear on the grade; all others get no weight.
 
-    A feature is used if the mean grade of its texts lies ``evidence`` standard
-    errors below the mean of all; words that only chance ties to a grade would
+    A feature is used if its texts reach some grade less often than all texts do,
+    by ``evidence`` standard errors; words that only chance ties to a grade would
     otherwise add up in long texts. Weights are never positive: a text is good
     unless something tells against it, however short it is.
     """
@@ -92,8 +92,12 @@ def fit(texts: list[str], grades: np.ndarray, evidence: float = 5.0, steps: int
         columns.append(bucket)
     row = np.concatenate(owners)
     buckets, column = np.unique(np.concatenate(columns), return_inverse=True)
-    apart = np.bincount(column, (grades - grades.mean())[row])
-    telling = -apart > evidence * grades.std() * np.sqrt(np.bincount(column) + 1)
+    texts_with = np.bincount(column)
+    telling = np.zeros(len(buckets), bool)
+    for level in range(int(grades.max())):
+        better = grades > level
+        apart = np.bincount(column, (better - better.mean())[row])
+        telling |= -apart > evidence * better.std() * np.sqrt(texts_with + 1)
     telling[0] |= not telling.any()  # a model has one weight at least
     kept = telling[column]
     names = np.flatnonzero(telling)

@@ -94,7 +94,7 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 #: The least chance of the highest grade with which a document is kept.
-GOOD = 0.75
+GOOD = 0.7
 
 
 def graded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
