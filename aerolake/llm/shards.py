@@ -89,7 +89,7 @@ def search(
                         [pa.array(ids[part][number]), pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"]
                     )
 
-    dealt = rows.repartition(shards, "shard").sortWithinPartitions("shard", "dims", "kind")
+    dealt = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "dims", "kind")
     return dealt.mapInArrow(run, FOUND)
 
 
