@@ -4,11 +4,13 @@ A fingerprint has a bit set where over half of the text's shingle hashes have
 it. Fingerprints a few bits apart link their documents, and documents joined by
 links form a group.
 
-The search embeds each fingerprint as the bit counts of its sixteen 4-bit
-segments. One changed bit moves one count by one, so the Manhattan distance of
+The search embeds each fingerprint as the bit counts of its 32 segments of two
+bits. One changed bit moves one count by one, so the Manhattan distance of
 two embeddings is never more than the number of differing bits. A range join on
 the grid of counts finds the fingerprints that have any other within that
-distance, and only those are compared exactly. Two fingerprints are at most 2r
+distance, and only those are compared exactly. Segments are short because long
+ones tell fingerprints apart badly: with four bits each, unrelated documents
+that share a grid point grow with the square of the table. Two fingerprints are at most 2r
 bits apart if and only if some fingerprint lies within r bits of both, so the
 exact check groups by such meeting points. Its cost grows with the number of
 fingerprints, even where thousands of them lie close together.
@@ -76,17 +78,31 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
 
 
 def segment_counts(fingerprint: Column) -> Column:
-    """The bit count of each 4-bit segment plus one, packed into 4 bits each.
+    """The bit count of each 2-bit segment, 0 to 2, in the segment's own two bits."""
+    high, low = (F.shiftrightunsigned(fingerprint, i).bitwiseAND(F.lit(0x5555555555555555)) for i in (1, 0))
+    # Both bits set count as binary 10, one bit as 01.
+    return F.shiftleft(high.bitwiseAND(low), 1).bitwiseOR(high.bitwiseXOR(low))
 
-    Counts stay from 1 to 5, so one can be lowered or raised by one in place and
-    the sum never reaches the sign bit.
-    """
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(fingerprint, i).bitwiseAND(ones) for i in range(4)), ones)
+
+def _signed(bits: int) -> Column:
+    """64 bits as a bigint."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("bigint")
+
+
+def grid_points(counts: Column) -> Column:
+    """The point itself and all those with one count higher or lower by one; points two steps apart share one."""
+    points = [counts]
+    for segment in range(0, 64, 2):
+        one, two = _signed(1 << segment), _signed(2 << segment)
+        # A count of 0 or 1 turns into the other by its low bit, and 1 or 2 by both bits.
+        points.append(F.when(counts.bitwiseAND(two) == 0, counts.bitwiseXOR(one)))
+        points.append(F.when(counts.bitwiseAND(_signed(3 << segment)) != 0, counts.bitwiseXOR(_signed(3 << segment))))
+    return F.array_compact(F.array(*points))
 
 
 def _sharing(points: DataFrame) -> DataFrame:
     """Of (point, fingerprint) rows, those whose point has other fingerprints too, with its smallest."""
+    points = points.repartition("point")  # one shuffle serves the grouping and the join
     shared = points.groupBy("point").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"))
     return points.join(shared.filter("first < last").select("point", "first"), "point")
 
@@ -102,15 +118,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0 or 2")
     if not max_bits:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    cell, own = segment_counts(F.col("fingerprint")), F.col("fingerprint")
-    steps = [0, *(sign << 4 * segment for segment in range(16) for sign in (1, -1))]
-    grid = prints.select(own, F.explode(F.array(*(cell + F.lit(s) for s in steps))).alias("point"))
-    flips = [0, *(1 << bit if bit < 63 else -1 << 63 for bit in range(64))]
+    own = F.col("fingerprint")
+    counted = prints.select(own, segment_counts(own).alias("counts"))
+    grid = counted.select(own, F.explode(grid_points(F.col("counts"))).alias("point"))
+    flips = [0, *(1 << bit for bit in range(64))]
     meeting = (
         _sharing(grid)
         .select("fingerprint")
         .distinct()
-        .select(own, F.explode(F.array(*(own.bitwiseXOR(F.lit(f).cast("bigint")) for f in flips))).alias("point"))
+        .select(own, F.explode(F.array(*(own.bitwiseXOR(_signed(f)) for f in flips))).alias("point"))
     )
     return (
         _sharing(meeting)
