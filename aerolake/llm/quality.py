@@ -146,10 +146,11 @@ def fit_on(graded: DataFrame) -> GradeModel:
 def graded_sample(docs: DataFrame, labels: DataFrame, size: int = 6000) -> DataFrame:
     """(text, grade) of about ``size`` labelled documents, or all if there are fewer, with grades as frequent as among all.
 
-    ``labels`` has (doc_id, quality, toxic). Grade 0 is text of low quality,
-    1 is toxic text and 2 is good text.
+    ``labels`` has (doc_id, quality, toxic). Grade 0 is toxic text, 1 is text of
+    low quality and 2 is good text. Toxic text is the lowest grade so that many
+    insults can't push a text past its own grade, which would keep each one's weight small.
     """
-    rated = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    rated = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     rows = labels.select("doc_id", rated.alias("grade"), F.lit(0).alias("all")).filter("grade is not null")
     chosen = sample_per_group(rows, "all", "doc_id", size).drop("all")
     # The sample's size is bounded, so it can be sent to every scan of the documents.

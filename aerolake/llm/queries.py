@@ -98,7 +98,7 @@ GOOD = 0.7
 
 
 def graded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's expected grade (0 low quality, 1 toxic, 2 good), its chance of being good, and if it is kept.
+    """Every document's expected grade (0 toxic, 1 low quality, 2 good), its chance of being good, and if it is kept.
 
     The model learns from about 6,000 labelled documents.
     """
