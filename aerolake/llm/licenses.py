@@ -1,7 +1,7 @@
 """Licences named in texts, recognised by their sentences.
 
-A text is cut into sentences, and each sentence, in lower case and without
-punctuation, is looked up among the known licence sentences. What remains is a
+The known licence sentences are looked for wherever a sentence or a line starts,
+whatever their case, punctuation and line breaks. What remains of a text is a
 short sequence of sentence names, which is matched against rules: a licence and
 the sentences that state it, in order. Only Spark expressions are used.
 """
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Sentences that licence notices are made of, without case and punctuation.
+#: Sentences that licence notices are made of, without case and punctuation; "(s)?" may be missing.
 SENTENCES = {
     "apache-2.0-name": "licensed under the apache license version 2.0",
     "apache-2.0-notice": "licensed under the apache license version 2.0 the license you may not use this file except in compliance with the license",
-    "apache-obtain": "you may obtain a copy of the license at http www apache org licenses license 2.0",
+    "apache-obtain": "you may obtain a copy of the license at http(s)? www apache org licenses license 2.0",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-name": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -62,19 +62,29 @@ RULES = (
 )
 
 
+#: What may stand between two words of a sentence: the full stop of "v. 2.0" and a line break with comment marks too.
+GAP = r"[^\p{L}\p{N}]++"
+#: A sentence starts after a mark or a line break, and ends before one.
+START = r"(?:^|[\n.!?:])[^\p{L}\p{N}\n.!?:]*+"
+END = r"(?=[^\p{L}\p{N}\n.!?:]*+(?:\n|[.!?:](?![\p{L}\p{N}])|\z))"
+
+
+def _pattern(sentence: str) -> str:
+    return sentence.replace(".", r"\.").replace("(", "(?:").replace(" ", GAP)
+
+
 def sentence_names(text: Column) -> Column:
     """The names of the known licence sentences in ``text``, in order, with repeats.
 
-    A sentence ends at a full stop, question or exclamation mark before white
-    space, or at a line's end unless the line ends in a comma or the next one goes on in lower case.
-    Comment marks at a line's start don't count. Null and empty texts have none.
+    A line break may end a sentence or lie within it, so a notice is found on
+    lines of its own, whatever stands before and after, and wrapped at any word.
+    Null and empty texts have none.
     """
-    known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)))
-    joined = F.regexp_replace(text, r"(?:(?<=,)\n|\n(?=[\s#*/;-]*[a-z(\"']))[\s#*/;-]*", " ")
-    ended = F.regexp_replace(F.lower(joined), r"[.!?]+(?:\s|$)|\n", "|")
-    plain = F.regexp_replace(ended, r"[^\p{L}\p{N}|.]+|\.(?!\p{N})", " ")
-    names = F.transform(F.split(plain, r"\|"), lambda s: F.try_element_at(known, F.trim(F.regexp_replace(s, " +", " "))))
-    return F.coalesce(F.array_compact(names), F.array().cast("array<string>"))
+    # Longer ones first: a line break can also end the shorter sentence that they start with.
+    patterns = {name: _pattern(SENTENCES[name]) for name in sorted(SENTENCES, key=lambda name: -len(SENTENCES[name]))}
+    found = F.regexp_extract_all(text, F.lit(f"(?i){START}({'|'.join(patterns.values())}){END}"), F.lit(1))
+    names = F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(f"(?i)^(?:{p})$"), name) for name, p in patterns.items())))
+    return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def licenses(names: Column) -> Column:
