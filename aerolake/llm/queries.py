@@ -84,12 +84,26 @@ def cycling_weights(sources: list) -> list[int]:
     return [(5, 2, 1)[i % 3] for i in range(len(sources))]
 
 
+#: Words in each shard of a mix, about.
+SHARD_WORDS = 5_000_000
+
+
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of every document a mix of one and a half times the corpus takes, by source weights 5, 2 and 1 in turn."""
-    docs = _table(spark, source_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    plan = mixing.plan_mix(sized, cycling_weights, share=1.5)
-    taken = mixing.times_taken(sized, plan)
+    """How many words of every document a mix of one and a half times the corpus holds, by source weights 5, 2 and 1 in turn.
+
+    The mix itself, whole documents dealt out to shards and shuffled, is stored and counted.
+    """
+    docs = _table(spark, source_dir, "documents").withColumn("size", mixing.word_count(F.col("text")))
+    key = ["doc_id", "source", "size"]
+    sized = stored(docs.select(*key), "sizes")
+    n_shards = 1 + int(1.5 * (sized.agg(F.sum("size")).first()[0] or 0)) // SHARD_WORDS
+    plan = mixing.plan_mix(sized, cycling_weights, share=1.5, shards=n_shards)
+    mix = stored(mixing.deal(docs, plan, n_shards), "mix")
+    both = sized.select(*key, F.lit(0).alias("mixed")).unionByName(mix.select(*key, F.lit(1).alias("mixed")))
+    counted = both.groupBy(*key).agg(F.sum("mixed").alias("dealt"), F.sum(1 - F.col("mixed")).alias("rows"))
+    # Rows that share doc_id, source and size are taken equally often; each keeps its row.
+    each = counted.withColumn("copies", F.explode(F.expr("array_repeat(dealt div rows, int(rows))")))
+    taken = mixing.with_source(each, plan)
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

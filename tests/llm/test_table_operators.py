@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from aerolake.llm import balltree, components, mixing, shards, simhash, smallworld
+from aerolake.llm import balltree, components, mixing, queries, shards, simhash, smallworld
 
 
 def _brute_components(prints):
@@ -121,6 +121,27 @@ def test_mix_comes_near_its_targets_and_shards_are_even(spark):
     assert mixing.plan_mix(table.limit(0), lambda sources: [], share=1.5).count() == 0
 
 
+def test_words_taken_are_counted_in_the_dealt_mix(spark, tmp_path, monkeypatch):
+    rows = [(i if i % 50 else None, "w " * (i % 7), "ab"[i % 2] if i % 5 else None) for i in range(400)] + [(1, "w", "b")] * 2
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    sized = spark.createDataFrame([(i, s, len(t.split())) for i, t, s in rows], "doc_id long, source string, size long")
+    wanted = mixing.times_taken(sized, mixing.plan_mix(sized, queries.cycling_weights, share=1.5))
+    wanted = wanted.select("doc_id", "size", "source_size", "target", F.col("size") * F.col("copies")).collect()
+    deal, used = mixing.deal, []
+
+    def deal_without_8(docs, plan, shards):
+        used.append(shards)
+        return deal(docs, plan, shards).filter("doc_id is null or doc_id != 8")
+
+    monkeypatch.setattr(queries, "SHARD_WORDS", 300)
+    order = lambda found: sorted(map(tuple, found), key=str)
+    assert order(queries.mixed_documents(spark, str(tmp_path)).collect()) == order(wanted)
+    monkeypatch.setattr(mixing, "deal", deal_without_8)
+    monkeypatch.setattr(queries, "cycling_weights", lambda sources: [1] * len(sources))
+    found = {r["doc_id"]: r["taken"] for r in queries.mixed_documents(spark, str(tmp_path)).collect()}
+    assert used[0] > 1 and found[8] == 0 and len(found) == len({r[0] for r in rows})
+
+
 def test_targets_reshare_what_full_sources_cannot_take():
     got = mixing.source_targets({"a": 10, "b": 100, "c": 100, "d": 0}, {"a": 5, "b": 2, "c": 1, "d": 5}, 150)
     assert got["a"] == 20 and got["d"] == 0 and abs(got["b"] - 130 * 2 / 3) < 1e-9 and abs(got["c"] - 130 / 3) < 1e-9
