@@ -11,6 +11,7 @@ driver, to group the paths.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,25 @@ from aerolake.operators.audits import header_names
 from aerolake.sources import storage
 
 
+#: A part file of an extract that was written as a folder, such as ``2014.csv/part-00000.csv``.
+PART = r"([^/]+\.csv)/part-[^/]*$"
+
+
 def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """(file_path, file_name, header_line) for every file in ``landing_dir``."""
+    """(file_path, file_name, header_line) for every extract in ``landing_dir``: a file, or a folder of part files."""
     # Listing needs no content, and a limit of one line stops each text scan at once.
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir).select("path").collect()
     )
+    # All parts of an extract start with the same header, so one of them is enough.
+    extracts = {re.sub(PART, r"\1", row["path"]): row["path"] for row in listing}
     first_lines = [
-        spark.read.text(row["path"]).limit(1).select(
-            F.lit(row["path"]).alias("file_path"),
-            F.lit(row["path"].rsplit("/", 1)[-1]).alias("file_name"),
+        spark.read.text(path).limit(1).select(
+            F.lit(extract).alias("file_path"),
+            F.lit(extract.rsplit("/", 1)[-1]).alias("file_name"),
             F.col("value").alias("header_line"),
         )
-        for row in listing
+        for extract, path in extracts.items()
     ]
     empty = spark.createDataFrame([], "file_path string, file_name string, header_line string")
     return transforms.union_all(first_lines) if first_lines else empty
@@ -71,7 +78,8 @@ def read_extracts(
     for _, paths in sorted(layout_groups(spark, landing_dir, headers).items()):
         frames.append(
             storage.read_csv_header(spark, paths, sep=sep).withColumn(
-                "source_file", F.col("_metadata.file_name")
+                "source_file",
+                F.coalesce(F.nullif(F.regexp_extract("_metadata.file_path", PART, 1), F.lit("")), F.col("_metadata.file_name")),
             )
         )
     return frames

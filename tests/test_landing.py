@@ -56,6 +56,16 @@ def test_layouts_are_grouped_by_ordered_header(spark, landed):
     assert by_file["2019.csv"][-1] == "_c20"
 
 
+def test_extract_in_part_files_keeps_its_name(spark, tmp_path):
+    (tmp_path / "2014.csv").mkdir()
+    for part in "01":
+        (tmp_path / "2014.csv" / f"part-{part}.csv").write_text(f"A,B\n{part},x\n")
+    (tmp_path / "2015.csv").write_text("A,B\n2,x\n")
+    assert landing.file_headers(spark, str(tmp_path)).count() == 2
+    rows = [tuple(r) for frame in landing.read_extracts(spark, str(tmp_path)) for r in frame.collect()]
+    assert sorted(rows) == [("0", "x", "2014.csv"), ("1", "x", "2014.csv"), ("2", "x", "2015.csv")]
+
+
 def test_build_from_csv_matches_expected_rows(spark, landed, sf_small):
     out = os.path.join(tempfile.mkdtemp(prefix="landing-out-"), "flights")
     built = flight_plan.build_flights_from_csv(spark, landed, out)
