@@ -7,11 +7,12 @@ one result row per document, query or conversation.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import balltree, bpe, language, licenses, mixing, personal, quality, shards, simhash, smallworld
+from aerolake.llm import balltree, bpe, infill, language, licenses, merkle, mixing, personal, quality, shards, simhash, smallworld
 from aerolake.llm.sampling import sample_per_group
 from aerolake.llm.storage import stored
 
@@ -154,3 +155,53 @@ def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFram
 
     counts = map(count, personal.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("found").alias("spans"))
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest of the table, and whether the copy received matches it.
+
+    Documents stand by language and doc_id. Of a third of them, chosen by
+    crc32(doc_id), the copy received has its capitals A-Z in lower case, so it
+    fails wherever the text has any.
+    """
+    docs = _table(spark, source_dir, "documents")
+
+    def leaf(text):
+        return merkle.row_digest(*(F.col(name) for name in ("doc_id", "source", "lang", "n_chars")), text)
+
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(altered, leaf(small)).alias("received"))
+    proved = merkle.manifest(stored(leaves, "leaves"), group="lang", order="doc_id", leaf="leaf")
+    received = F.coalesce("row.received", "row.leaf")
+    return proved.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(received, F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged to train filling in the middle: how it was cut, and digests of the output and the text restored.
+
+    Half of the documents stay plain; four in five of the others start with the suffix.
+    """
+    first, second, choice, order = infill.draws(F.col("doc_id"))
+    text = F.coalesce("text", F.lit(""))
+    form = infill.form(text, choice, order)
+    docs = _table(spark, source_dir, "documents").select("doc_id", text.alias("text"), form.alias("form"))
+    cut = docs.withColumn("cut", infill.cuts(F.col("text"), first, second))
+    output = infill.rearranged(F.col("text"), F.col("form"), F.col("cut.prefix_chars"), F.col("cut.middle_chars"))
+    moved = F.col("form") != "plain"
+    return cut.withColumn("output", output).select(
+        "doc_id",
+        "cut.n",
+        "form",
+        F.when(moved, F.col("cut.prefix_chars")).alias("prefix_chars"),
+        F.when(moved, F.col("cut.middle_chars")).alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
