@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import balltree, bpe, infill, language, licenses, merkle, mixing, personal, quality, shards, simhash, smallworld
+from aerolake.llm import balltree, bpe, infill, language, licenses, merkle, minhash, mixing, personal, quality, shards, simhash, smallworld
 from aerolake.llm.sampling import sample_per_group
 from aerolake.llm.storage import stored
 
@@ -184,6 +184,13 @@ def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def documents_alike(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of two-word shingles, its group of documents at least 80 % alike, and if it is the one kept."""
+    docs = _table(spark, source_dir, "documents")
+    found = minhash.near_duplicates(docs, width=2, percent=80).withColumnRenamed("size", "n_shingles")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document rearranged to train filling in the middle: how it was cut, and digests of the output and the text restored.
 
