@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import parsing
 from aerolake.operators import audits, graph, lookups as lookup_ops, transforms
-from aerolake.plans import extracts, flights as flight_plan, lookups, models, quality, reports, sketches
+from aerolake.plans import extracts, flights as flight_plan, lookups, models, movements, quality, reports, sketches
 from aerolake.session import fresh_folder
 from aerolake.sources import storage
 from aerolake.specs import (
@@ -404,6 +404,28 @@ def delay_by_distance_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.delay_by_distance_band(clean(spark, source_dir))
 
 
+# Airport movements ---------------------------------------------------------------
+
+
+def _movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.movements(flight_plan.clean_flights(spark, source_dir, keep=movements.ARRIVAL_COLUMNS))
+
+
+def airport_connections(spark: SparkSession, source_dir: str, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Per airport, the pairs of an arrival and a departure onwards that a passenger can catch."""
+    return movements.connections(_movements(spark, source_dir), shortest, longest)
+
+
+def inbound_delay_effect(spark: SparkSession, source_dir: str, minutes: int = 120) -> DataFrame:
+    """Per airport, how strongly the delays of recent arrivals go with those of the departures after them."""
+    return movements.inbound_delay_effect(_movements(spark, source_dir), minutes)
+
+
+def carrier_station_periods(spark: SparkSession, source_dir: str, most_days: int = 30) -> DataFrame:
+    """The unbroken periods in which each carrier served each airport."""
+    return movements.station_periods(clean(spark, source_dir), most_days)
+
+
 # Quality checks ------------------------------------------------------------------
 
 

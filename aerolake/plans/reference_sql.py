@@ -465,3 +465,44 @@ ROUTE_CHANGES_BY_CARRIER = (
     "AND q.origin = p.origin AND q.dest = p.dest)) AS dropped_routes "
     "FROM served s GROUP BY s.carrier_code, s.source_year"
 )
+
+# Airport movements. Moments are minutes since 1970-01-01.
+def _minute(clock: str) -> str:
+    return f"(CAST(substr({clock}, 1, 2) AS INTEGER) * 60 + CAST(substr({clock}, 4, 2) AS INTEGER))"
+
+
+MOVES = (
+    "WITH lines AS (SELECT {columns}, {arrival} AS arr_time, {delay} AS arr_delay FROM ("
+    "SELECT *, OP_CARRIER AS carrier_raw FROM flight_rows UNION ALL BY NAME "
+    "SELECT *, OP_UNIQUE_CARRIER AS carrier_raw FROM flight_rows_b) l WHERE source_file IN ({files})), "
+    "moves AS (SELECT origin, dest, dep_delay, arr_delay, day + {dep} AS departed, "
+    "day + {arr} + CASE WHEN arr_time < dep_time THEN 1440 ELSE 0 END AS arrived "
+    "FROM (SELECT *, date_diff('day', DATE '1970-01-01', flight_date) * 1440 AS day FROM lines WHERE {complete}) t) "
+).format(
+    columns=TYPED_COLUMNS, arrival=_clock("ARR_TIME"), delay=_num("ARR_DELAY"), files=YEAR_FILES,
+    dep=_minute("dep_time"), arr=_minute("arr_time"), complete=COMPLETE,
+)
+AIRPORT_CONNECTIONS = MOVES + (
+    "SELECT dest AS airport_code, count(*) AS arrivals, count(*) FILTER (WHERE n > 0) AS connected_arrivals, "
+    "CAST(sum(n) AS BIGINT) AS connections FROM (SELECT a.dest, a.id, count(d.departed) AS n "
+    "FROM (SELECT *, row_number() OVER () AS id FROM moves WHERE arrived IS NOT NULL) a LEFT JOIN moves d ON d.origin = a.dest "
+    "AND d.departed BETWEEN a.arrived + 45 AND a.arrived + 180 AND d.dest <> a.origin GROUP BY a.dest, a.id) GROUP BY dest"
+)
+INBOUND_DELAY_EFFECT = MOVES + (
+    "SELECT origin AS airport_code, count(*) AS departures, avg(inbound) AS avg_inbound_delay, avg(dep_delay) AS avg_dep_delay, "
+    "CASE WHEN min(inbound) < max(inbound) AND min(dep_delay) < max(dep_delay) THEN corr(inbound, dep_delay) END AS correlation "
+    "FROM (SELECT d.origin, d.id, d.dep_delay, avg(a.arr_delay) AS inbound FROM (SELECT *, row_number() OVER () AS id FROM moves) d "
+    "JOIN moves a ON a.dest = d.origin AND a.arr_delay IS NOT NULL AND a.arrived BETWEEN d.departed - 120 AND d.departed "
+    "GROUP BY d.origin, d.id, d.dep_delay) GROUP BY origin"
+)
+CARRIER_STATION_PERIODS = CLEAN + (
+    ", served AS (SELECT carrier_code, origin AS airport_code, flight_date FROM clean UNION ALL "
+    "SELECT carrier_code, dest, flight_date FROM clean WHERE dest <> origin), "
+    "days AS (SELECT carrier_code, airport_code, flight_date, count(*) AS flights FROM served GROUP BY ALL), "
+    "marked AS (SELECT *, CASE WHEN flight_date - lag(flight_date) OVER w > 30 THEN 1 ELSE 0 END AS starts FROM days "
+    "WINDOW w AS (PARTITION BY carrier_code, airport_code ORDER BY flight_date)), "
+    "numbered AS (SELECT *, sum(starts) OVER (PARTITION BY carrier_code, airport_code ORDER BY flight_date) AS period FROM marked) "
+    "SELECT carrier_code, airport_code, min(flight_date) AS period_start, max(flight_date) AS period_end, count(*) AS service_days, "
+    "CAST(sum(flights) AS BIGINT) AS flights, (SELECT max(flight_date) FROM clean) - max(flight_date) <= 30 AS still_open "
+    "FROM numbered GROUP BY carrier_code, airport_code, period"
+)

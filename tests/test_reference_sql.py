@@ -81,6 +81,9 @@ CASES = {
     "route_network_components": (jobs.route_network_components, ref.ROUTE_NETWORK_COMPONENTS),
     "null_profile_by_file": (jobs.null_profile_by_file, ref.NULL_PROFILE_BY_FILE),
     "route_changes_by_carrier": (jobs.route_changes_by_carrier, ref.ROUTE_CHANGES_BY_CARRIER),
+    "airport_connections": (jobs.airport_connections, ref.AIRPORT_CONNECTIONS),
+    "inbound_delay_effect": (jobs.inbound_delay_effect, ref.INBOUND_DELAY_EFFECT),
+    "carrier_station_periods": (jobs.carrier_station_periods, ref.CARRIER_STATION_PERIODS),
     "audit_headers": (jobs.audit_headers, ref.AUDIT_FLIGHT_HEADERS),
 }
 
