@@ -19,7 +19,20 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import parsing
 from aerolake.operators import audits, graph, lookups as lookup_ops, transforms
-from aerolake.plans import extracts, flights as flight_plan, lookups, models, movements, quality, reports, sketches
+from aerolake.plans import (
+    extracts,
+    flights as flight_plan,
+    flights_store,
+    lookups,
+    models,
+    monthly_report,
+    movements,
+    quality,
+    reports,
+    silver,
+    sketches,
+    star_schema,
+)
 from aerolake.session import fresh_folder
 from aerolake.sources import storage
 from aerolake.specs import (
@@ -191,6 +204,44 @@ def build_flights_from_landing(
     return flight_plan.build_flights_from_csv(spark, landing_dir, f"{root}/flights", years, override)
 
 
+def build_silver_from_landing(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all silver tables from a folder of landed text files; returns the lines read, written and dropped per file."""
+    return silver.build_from_landing(spark, landing_dir, _out(spark, out_dir, "lake"))
+
+
+def compact_flights_table(
+    spark: SparkSession, table_path: str, target_bytes: int = flights_store.TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files that repeated loads left in the flights table stored at ``table_path``."""
+    return flights_store.merge_files(spark, table_path, target_bytes)
+
+
+def refresh_monthly_report(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, source_file: str = "20.csv", year: int = 2020
+) -> DataFrame:
+    """Load a newly landed extract into the flights table and redo the report's months that it touches.
+
+    When ``out_dir`` holds no table and report yet, both are first built from the
+    extracts of 2009 to 2019.
+    """
+    root = _out(spark, out_dir, "lake")
+    flights_path, report_path = f"{root}/silver/flights", f"{root}/gold/monthly_delays"
+    if not storage.folder_entries(spark, report_path):
+        flight_plan.build_flights(spark, source_dir, flights_path)
+        monthly_report.write_months(flight_plan.read_flights(spark, flights_path), report_path)
+    new = flight_plan.clean_flights(spark, source_dir, [year], {source_file: year})
+    return monthly_report.load_and_refresh(new, source_file, flights_path, report_path)
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the silver tables and, from these, flights with one row per carrier and airport code; returns them joined."""
+    root = _out(spark, out_dir, "lake")
+    flights = build_flights(spark, source_dir, f"{root}/silver")
+    carriers = clean_carriers(spark, source_dir, f"{root}/silver")
+    airports = clean_airports(spark, source_dir, f"{root}/silver")
+    return star_schema.read_wide(spark, star_schema.build(flights, carriers, airports, root))
+
+
 # Lookups -----------------------------------------------------------------------
 
 
@@ -220,6 +271,12 @@ def clean_carriers(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return lookups.write_lookup(spark, lookups.carriers(spark, source_dir), f"{root}/carriers")
 
 
+def write_carrier_layer(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean carrier list as a named table of the silver layer."""
+    path = storage.write_layer(lookups.carriers(spark, source_dir), _out(spark, out_dir, "lake"), "silver", "carriers")
+    return storage.read_parquet(spark, path)
+
+
 def convert_airports_to_csv(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the airport records as headerless CSV; refuse to overwrite ``target``."""
     path = target or f"{fresh_folder(spark, 'bronze')}/airports_csv"

@@ -9,15 +9,13 @@ Parquet scan evaluates, and the year of a row is its file's year.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolake.operators import transforms
+from aerolake.plans.flights_store import add_flights, read_flights, write_flights
 from aerolake.sources import landing, storage
 from aerolake.specs import (
     CLEAN_NAMES,
@@ -25,12 +23,9 @@ from aerolake.specs import (
     DEFAULT_YEARS,
     FLIGHT_COLUMNS,
     FLIGHT_NAMES,
-    FLIGHTS_SCHEMA,
     OVERRIDE_YEARS,
 )
 
-#: The stored table also names the run that wrote each row.
-STORED_SCHEMA = T.StructType([*FLIGHTS_SCHEMA, T.StructField("written_by", T.StringType(), True)])
 LONG_TABLE = "flight_rows"
 SHORT_TABLE = "flight_rows_b"
 FILE_YEAR_PATTERN = r"^([0-9]{4})\.csv\z"
@@ -185,49 +180,6 @@ def year_counts_observation(years: Sequence[int]) -> tuple[Observation, list[Col
     return obs, metrics
 
 
-def write_flights(clean: DataFrame, path: str, years: Sequence[int]) -> None:
-    """Write the clean flights of ``years``, replacing all that the table held of these years.
-
-    The table is partitioned by ``source_year``; other years' files stay as they
-    are. Rows name the run that wrote them, so a requested year that has no rows
-    any more is found by its old ones, and is overwritten with none.
-    """
-    spark, run = clean.sparkSession, f"build-{uuid.uuid4().hex}"
-    _write_years(clean, path, run)
-    stored = storage.read_parquet(spark, path, STORED_SCHEMA).filter(F.col("source_year").isin(list(years)))
-    emptied = stored.filter(~F.col("written_by").eqNullSafe(run)).select("source_year").distinct().collect()
-    nothing = spark.createDataFrame([], T.StructType([f for f in STORED_SCHEMA if f.name != "source_year"]))
-    for row in emptied:
-        storage.write_table(nothing, f"{path}/source_year={row['source_year']}")
-
-
-def add_flights(clean: DataFrame, path: str, run: str) -> None:
-    """Add clean flights to their years; adding again under the same ``run`` replaces what it added.
-
-    The years concerned are written anew with their other rows, in one commit.
-    """
-    spark = clean.sparkSession
-    clean = clean.select(*CLEAN_NAMES).persist()
-    years = [row["source_year"] for row in clean.select("source_year").distinct().collect()]
-    try:
-        held = storage.read_parquet(spark, path, STORED_SCHEMA)
-    except AnalysisException:  # no table yet
-        held = spark.createDataFrame([], STORED_SCHEMA)
-    others = held.filter(F.col("source_year").isin(years) & ~F.col("written_by").eqNullSafe(run))
-    _write_years(clean, path, run, others)
-    clean.unpersist()
-
-
-def _write_years(clean: DataFrame, path: str, run: str, others: DataFrame | None = None) -> None:
-    rows = clean.select(*CLEAN_NAMES).withColumn("written_by", F.lit(run))
-    storage.write_partitions(rows.unionByName(others) if others else rows, path, ["source_year"])
-
-
-def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """The stored flights table, read back with its declared schema."""
-    return storage.read_parquet(spark, path, FLIGHTS_SCHEMA).select(*CLEAN_NAMES)
-
-
 def build_flights(
     spark: SparkSession,
     source_dir: str,

@@ -506,3 +506,26 @@ CARRIER_STATION_PERIODS = CLEAN + (
     "CAST(sum(flights) AS BIGINT) AS flights, (SELECT max(flight_date) FROM clean) - max(flight_date) <= 30 AS still_open "
     "FROM numbered GROUP BY carrier_code, airport_code, period"
 )
+MONTHLY_REPORT_WITH_2020 = CARRIER_MONTHLY_DELAYS.replace(CLEAN_FLIGHTS, CLEAN_FLIGHTS_WITH_2020)
+COMPACTED_FLIGHTS = f"SELECT source_year, count(*) AS flights FROM ({CLEAN_FLIGHTS_WITH_2020}) GROUP BY source_year"
+_PLACES = (
+    f"(SELECT airport_code, min(ROW(airport_name, city, country)) AS place FROM ({CLEAN_AIRPORTS}) GROUP BY airport_code)"
+)
+STAR_SCHEMA = CLEAN + (
+    f"SELECT f.*, c.carrier_name, o.place[1] AS origin_name, o.place[2] AS origin_city, o.place[3] AS origin_country, "
+    f"d.place[1] AS dest_name, d.place[2] AS dest_city, d.place[3] AS dest_country FROM clean f "
+    f"LEFT JOIN (SELECT carrier_code, min(carrier_name) AS carrier_name FROM ({CLEAN_CARRIERS}) GROUP BY carrier_code) c "
+    f"ON c.carrier_code = f.carrier_code LEFT JOIN {_PLACES} o ON o.airport_code = f.origin "
+    f"LEFT JOIN {_PLACES} d ON d.airport_code = f.dest"
+)
+LANDED_LINES = (
+    "WITH lines AS (SELECT source_file, count(*) AS lines FROM (SELECT source_file FROM flight_rows UNION ALL "
+    "SELECT source_file FROM flight_rows_b) GROUP BY source_file), "
+    f"written AS (SELECT source_year, count(*) AS written FROM ({CLEAN_FLIGHTS_WITH_2020}) GROUP BY source_year), "
+    "account AS (SELECT source_file AS file_name, 'flights' AS table_name, lines, coalesce(written, 0) AS written FROM lines "
+    "LEFT JOIN written ON source_year = CASE WHEN source_file = '20.csv' THEN 2020 "
+    "ELSE CAST(substr(source_file, 1, 4) AS INTEGER) END UNION ALL "
+    f"SELECT 'carrier_list.csv', 'carriers', (SELECT count(*) FROM carrier_codes), (SELECT count(*) FROM ({CLEAN_CARRIERS})) "
+    "UNION ALL SELECT 'airports.dat', 'airports', (SELECT count(*) FROM airport_records), "
+    f"(SELECT count(*) FROM ({CLEAN_AIRPORTS}))) SELECT *, lines - written AS dropped FROM account"
+)

@@ -11,7 +11,6 @@ driver, to group the paths.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +25,35 @@ from aerolake.sources import storage
 PART = r"([^/]+\.csv)/part-[^/]*$"
 
 
+def extract_files(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """The extracts directly in ``landing_dir`` by path, each with a file that starts with its header.
+
+    An extract is a file, or a folder named like one (``2014.csv``) that holds its
+    part files. Other folders, such as an archive of earlier versions, aren't read.
+    """
+    found = {}
+    for name, path, folder in storage.folder_entries(spark, landing_dir):
+        if not folder:
+            found[path] = path
+        elif name.endswith(".csv"):
+            parts = [part for part_name, part, _ in storage.folder_entries(spark, path) if part_name.startswith("part-")]
+            # All parts start with the same header, so one of them is enough.
+            found |= {path: part for part in parts[:1]}
+    return found
+
+
 def file_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """(file_path, file_name, header_line) for every extract in ``landing_dir``: a file, or a folder of part files."""
-    # Listing needs no content, and a limit of one line stops each text scan at once.
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir).select("path").collect()
-    )
-    # All parts of an extract start with the same header, so one of them is enough.
-    extracts = {re.sub(PART, r"\1", row["path"]): row["path"] for row in listing}
+    """(file_path, file_name, header_line) for every extract directly in ``landing_dir``.
+
+    All first lines are found in one job, which reads no file beyond its first line.
+    """
     first_lines = [
         spark.read.text(path).limit(1).select(
             F.lit(extract).alias("file_path"),
             F.lit(extract.rsplit("/", 1)[-1]).alias("file_name"),
             F.col("value").alias("header_line"),
         )
-        for extract, path in extracts.items()
+        for extract, path in extract_files(spark, landing_dir).items()
     ]
     empty = spark.createDataFrame([], "file_path string, file_name string, header_line string")
     return transforms.union_all(first_lines) if first_lines else empty
@@ -71,13 +84,16 @@ def layout_groups(
 
 
 def read_extracts(
-    spark: SparkSession, landing_dir: str, sep: str = ",", headers: DataFrame | None = None
+    spark: SparkSession, landing_dir: str, sep: str = ",", headers: DataFrame | None = None, **options
 ) -> list[DataFrame]:
-    """One DataFrame per header layout: every field as text, plus ``source_file``."""
+    """One DataFrame per header layout: every field as text, plus ``source_file``.
+
+    ``options`` are passed on to Spark's CSV reader.
+    """
     frames = []
     for _, paths in sorted(layout_groups(spark, landing_dir, headers).items()):
         frames.append(
-            storage.read_csv_header(spark, paths, sep=sep).withColumn(
+            storage.read_csv_header(spark, paths, sep=sep, **options).withColumn(
                 "source_file",
                 F.coalesce(F.nullif(F.regexp_extract("_metadata.file_path", PART, 1), F.lit("")), F.col("_metadata.file_name")),
             )

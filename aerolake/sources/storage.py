@@ -15,15 +15,22 @@ from pyspark.sql import types as T
 # inside a quoted field is written twice, as most CSV exporters do.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
+# Reads a quoted empty field as empty text and only an unquoted one as null: no
+# field can equal the null marker. By default both are null.
+EXACT = {"nullValue": "\x01"}
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A landed table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Headered CSV with every column read as nullable text; a blank header becomes ``_c<i>``."""
-    return spark.read.options(header=True, sep=sep, inferSchema=False, **CSV_QUOTING).csv(path)
+def read_csv_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",", **options) -> DataFrame:
+    """Headered CSV with every column read as nullable text; a blank header becomes ``_c<i>``.
+
+    ``options`` are further options of Spark's CSV reader, such as ``EXACT``.
+    """
+    return spark.read.options(header=True, sep=sep, inferSchema=False, **CSV_QUOTING, **options).csv(path)
 
 
 def read_csv_headerless(
@@ -54,24 +61,25 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:
+def write_layer(df: DataFrame, root: str, layer: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Replace table ``name`` of ``layer`` (such as ``silver``) under ``root``; returns its path."""
     path = f"{root.rstrip('/')}/{layer}/{name}"
-    write_table(df, path)
+    write_table(df, path, partition_by)
     return path
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
-    Dynamic partition overwrite stages the new files and swaps each written
-    partition at job commit, so other partitions stay untouched and a stopped
-    run leaves the table as it was; running again is idempotent.
+    Dynamic partition overwrite stages the new files. At job commit it deletes
+    each written partition and moves the new one into its place, so other
+    partitions stay untouched and running again is idempotent. A stop between
+    these two steps leaves a partition missing until the next run.
     """
     (
         df.write.mode("overwrite")
@@ -81,6 +89,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[tuple[str, str, bool]]:
+    """(name, path, is a folder) of what lies directly in a folder of any file system; nothing if it doesn't exist.
+
+    Hidden entries, whose names start with ``_`` or ``.``, are left out.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [(s.getPath().getName(), s.getPath().toString(), s.isDirectory()) for s in files.listStatus(folder)]
+    return sorted(entry for entry in found if entry[0][0] not in "_.")
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the folders in ``path`` that start with it."""
+    return [name[len(prefix) :] for name, _, folder in folder_entries(spark, path) if folder and name.startswith(prefix)]
+
+
 def write_csv_new(df: DataFrame, path: str, header: bool = False) -> None:
     """Write comma-separated text to a new folder; fail if ``path`` exists.
 
@@ -106,6 +132,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: int) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(columns)])
     return (
         spark.read.schema(schema)
-        .options(header=False, mode="FAILFAST", multiLine=True, nullValue="\x01", **CSV_QUOTING)
+        .options(header=False, mode="FAILFAST", multiLine=True, **EXACT, **CSV_QUOTING)
         .csv(path)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import os
 import tempfile
 
@@ -65,7 +66,7 @@ def test_rebuilding_one_year_leaves_other_files_alone(spark, sf_small):
     flight_plan.build_flights(spark, sf_small, path)
     def files(year):
         d = os.path.join(path, f"source_year={year}")
-        return {f: os.stat(os.path.join(d, f)).st_mtime_ns for f in os.listdir(d)}
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(os.path.join(d, "**"), recursive=True)}
     before = {y: files(y) for y in (2013, 2015)}
     full = sorted(flight_plan.read_flights(spark, path).collect())
     again = flight_plan.rebuild_year(spark, sf_small, path, 2014)
@@ -80,13 +81,13 @@ def test_rebuild_repairs_a_partly_written_or_stale_year(spark, sf_small):
     path = os.path.join(tempfile.mkdtemp(prefix="repair-test-"), "flights")
     flight_plan.build_flights(spark, sf_small, path)
     full = sorted(flight_plan.read_flights(spark, path).collect())
-    year_dir = os.path.join(path, "source_year=2014")
+    year_dir = glob.glob(os.path.join(path, "source_year=2014", "*", "*"))[0]
     parts = sorted(f for f in os.listdir(year_dir) if f.endswith(".parquet"))
     # Simulate a stopped run: the year lost its data files and picked up a stale file of another year.
     for f in parts:
         os.remove(os.path.join(year_dir, f))
-    stale = next(f for f in os.listdir(os.path.join(path, "source_year=2013")) if f.endswith(".parquet"))
-    shutil.copy(os.path.join(path, "source_year=2013", stale), os.path.join(year_dir, "stale.parquet"))
+    stale = glob.glob(os.path.join(path, "source_year=2013", "**", "*.parquet"), recursive=True)[0]
+    shutil.copy(stale, os.path.join(year_dir, "stale.parquet"))
     assert sorted(flight_plan.read_flights(spark, path).collect()) != full
     repaired = flight_plan.rebuild_year(spark, sf_small, path, 2014)
     assert sorted(repaired.collect()) == full

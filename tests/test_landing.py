@@ -66,6 +66,17 @@ def test_extract_in_part_files_keeps_its_name(spark, tmp_path):
     assert sorted(rows) == [("0", "x", "2014.csv"), ("1", "x", "2014.csv"), ("2", "x", "2015.csv")]
 
 
+def test_only_files_directly_in_the_folder_are_read(spark, tmp_path):
+    for folder in ("old", "2013.csv.bak", "2014.csv"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0.csv").write_text("A,B\n1,x\n")
+    (tmp_path / "old" / "2018.csv").write_text("A,B\n1,x\n")  # an earlier version of the file above it
+    (tmp_path / "2018.csv").write_text("B,A\nx,2\n")
+    rows = [(r["A"], r["source_file"]) for frame in landing.read_extracts(spark, str(tmp_path)) for r in frame.collect()]
+    assert sorted(rows) == [("1", "2014.csv"), ("2", "2018.csv")]
+    assert landing.read_extracts(spark, str(tmp_path / "missing")) == []
+
+
 def test_build_from_csv_matches_expected_rows(spark, landed, sf_small):
     out = os.path.join(tempfile.mkdtemp(prefix="landing-out-"), "flights")
     built = flight_plan.build_flights_from_csv(spark, landed, out)
