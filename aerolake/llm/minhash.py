@@ -1,10 +1,11 @@
 """Near-duplicate documents by the overlap of their word shingles, searched through MinHash signatures.
 
-A signature holds, for each of 64 hash functions, the smallest hash of the
-text's shingles. Two texts agree in a coordinate with a chance equal to their
-similarity, so similar texts agree in many. The search posts every distinct set
-of shingles under each pair of coordinate and value, and sets that meet in
-enough of these lists are compared in full.
+A signature has 32 coordinates, each made of the smallest hashes of the text's
+shingles under three hash functions. Two texts agree in a coordinate with a
+chance of their similarity to the third power, so similar texts agree in many
+and texts that only share common phrases in none. The search posts every
+distinct set of shingles under each pair of coordinate and value, and sets that
+meet in enough of these lists are compared in full.
 
 Lists aren't merged whole. A set needs ``least`` agreements, so of the s lists
 that it shares with anyone, it must meet its partner in one of the first
@@ -12,17 +13,19 @@ s - least + 1. Going from the shortest list to the longest skips the long ones,
 and sets with fewer than ``least`` shared lists drop out. What remains is
 compared in two steps, neither of which lists the pairs of a dense group:
 
-1. Every set is compared with the most widely shared one of each of its lists.
-   That joins a group of copies around its centre.
-2. Only lists that hold sets of different groups can add links. Their sets are
-   searched again by the shingles themselves, with the same rule: of the
-   shingles that a set shares with other groups, only the rarest few are looked
-   up, and sets that share too few of them drop out.
+1. Every set is compared with the centre of each of its lists, the member that
+   shares most lists. That joins a group of copies around its centre.
+2. Two other members a and b of a list differ from its centre c by the shingles
+   they lack and those they add. With |a - c| and |c - a| known, their
+   similarity depends only on how many of these differences they have in common,
+   and unless both are linked to c already, they must share about half of
+   them. So the differences are searched like the lists, rarest first. Copies
+   that were edited apart from each other share none, and never meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
 from math import comb
 
@@ -33,22 +36,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import component_roots
-from aerolake.llm.runs import texts
+from aerolake.llm.runs import mix, texts
 from aerolake.llm.storage import stored
 
-COORDINATES = 64
+COORDINATES = 32
+#: Hash functions in each coordinate.
+DEPTH = 3
 
 #: The chance at most of missing a link between sets exactly at the threshold.
 MISS = 1e-6
 
 _random = np.random.default_rng(42)
-_FACTORS = _random.integers(0, 1 << 31, COORDINATES, np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, COORDINATES, np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, COORDINATES * DEPTH, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, COORDINATES * DEPTH, np.uint32)
 
 
 def least_matches(percent: int) -> int:
     """The agreements of two signatures that sets ``percent`` alike fall below with a chance of at most ``MISS``."""
-    share, below = percent / 100, 0.0
+    share, below = (percent / 100) ** DEPTH, 0.0
     for matches in range(COORDINATES + 1):
         below += comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
         if below > MISS:
@@ -68,94 +73,142 @@ def shingle_hashes(text: str, width: int) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of coordinates for each non-empty set."""
-    out = np.empty((len(sets), COORDINATES), np.uint32)
+    """One row for each non-empty set: a 64-bit number for each coordinate together with its value."""
+    out = np.tile(np.arange(COORDINATES, dtype=np.uint64), (len(sets), 1))
     if sets:
         hashes = np.concatenate(sets).astype(np.uint32)
         starts = np.cumsum([0, *map(len, sets[:-1])])
-        for i in range(COORDINATES):
-            out[:, i] = np.minimum.reduceat(hashes * _FACTORS[i] + _SHIFTS[i], starts)
+        for i, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
+            lowest = np.minimum.reduceat(hashes * factor + shift, starts)
+            out[:, i // DEPTH] = mix(out[:, i // DEPTH] + lowest)
     return out
 
 
-def _set_column(kind: str, columns: Callable[[list[np.ndarray]], list[pa.Array]]) -> Callable[[Column, int], Column]:
-    """A column function that gives a text's shingle set as a struct of ``kind``."""
-    names = [field.split(":")[0] for field in kind.split(",")]
+def _digest(shingles: np.ndarray) -> bytes | None:
+    return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
-    def column(text: Column, width: int) -> Column:
-        @F.arrow_udf(f"struct<{kind}>")
-        def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                parts = [columns([shingle_hashes(text, width) for text in part]) for part in texts(batch, 1 << 18)]
-                made = [pa.StructArray.from_arrays(part, names) for part in parts or [columns([])]]
-                yield pa.concat_arrays(made)
 
-        return sets(text)
+def shingle_print(text: Column, width: int) -> Column:
+    """The size of a text's shingle set, a digest of it (null if empty) and its signature (then empty)."""
 
-    return column
+    @F.arrow_udf("struct<size:bigint,digest:binary,signature:array<bigint>>")
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sizes, digests, values = [], [], [np.empty((0, COORDINATES), np.uint64)]
+            for part in texts(batch, 1 << 18):
+                sets = [shingle_hashes(text, width) for text in part]
+                sizes += map(len, sets)
+                digests += map(_digest, sets)
+                values.append(signatures([s for s in sets if len(s)]))
+            ends = np.cumsum([0, *(COORDINATES * (size > 0) for size in sizes)]).astype(np.int32)
+            listed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values).view(np.int64).ravel()))
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), listed]
+            yield pa.StructArray.from_arrays(columns, ["size", "digest", "signature"])
 
+    return prints(text)
 
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary())
 
+def shingles_of(text: Column, digest: Column, width: int) -> Column:
+    """The hashes of a text's shingles, or null if its set isn't the one with ``digest``."""
 
-def _printed(sets: list[np.ndarray]) -> list[pa.Array]:
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    values = signatures([s for s in sets if len(s)]).view(np.int32).ravel()
-    ends = np.concatenate(([0], np.cumsum((sizes > 0) * COORDINATES))).astype(np.int32)
-    return [pa.array(sizes), _digests(sets), pa.ListArray.from_arrays(ends, pa.array(values))]
+    @F.arrow_udf("array<bigint>")
+    def sets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, digests in batches:
+            found, wanted = [], iter(digests.to_pylist())
+            for part in texts(batch, 1 << 18):
+                hashes = (shingle_hashes(text, width) for text in part)
+                found += [h.view(np.int64) if _digest(h) == next(wanted) else None for h in hashes]
+            yield pa.array(found, pa.list_(pa.int64()))
 
+    return sets(text, digest)
 
-def _listed(sets: list[np.ndarray]) -> list[pa.Array]:
-    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-    values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
-    return [_digests(sets), pa.ListArray.from_arrays(ends, pa.array(values))]
 
+def _shared(posts: DataFrame, owner: list[str], group: str) -> DataFrame:
+    """The (owner, token, ...) rows whose token is held by different groups.
 
-#: (text, shingle width) to the size of its set, a digest of it (null if empty) and its signature.
-shingle_print = _set_column("size:bigint,digest:binary,signature:array<int>", _printed)
-#: (text, shingle width) to the digest and the hashes themselves.
-shingle_set = _set_column("digest:binary,shingles:array<bigint>", _listed)
-
-
-def _lists(signature: Column) -> Column:
-    """The coordinate-value pairs of a signature, each as one number."""
-    value = lambda v, i: F.shiftleft(i.cast("bigint"), 32) + v.cast("bigint") + F.lit(1 << 31)
-    return F.transform(signature, value)
-
-
-def _worth_merging(posts: DataFrame, group: str, need: Column) -> DataFrame:
-    """Of (node, token, ...) rows, those in which a node must meet any partner that shares ``need`` tokens with it.
-
-    Only tokens that nodes of different groups hold count. Rare ones come first.
-    Adds ``shared``, the number of the node's tokens that count.
+    Adds ``shared``, the number of the owner's rows that stay, and ``rarer``, how
+    many of them come before a row, those of short lists first.
     """
     posts = posts.repartition("token")  # one shuffle serves the grouping and the join
     lists = posts.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.min(group).alias("low"), F.max(group).alias("high"))
-    own = Window.partitionBy("node")
+    own = Window.partitionBy(*owner)
     return (
         posts.join(lists.filter("low < high").select("token", "holders"), "token")
         .withColumn("shared", F.count(F.lit(1)).over(own))
-        .withColumn("place", F.row_number().over(own.orderBy("holders", "token")))
-        .filter(F.col("place") <= F.col("shared") - need + 1)
-        .drop("place", "holders")
+        .withColumn("rarer", F.row_number().over(own.orderBy("holders", "token")) - 1)
+        .drop("holders")
+    )
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) pairs with the signature and shingles of both."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("signature", "shingles").alias(f"set_{side}")), side)
+    return pairs
+
+
+def _common(field: str) -> Column:
+    return F.size(F.array_intersect(f"set_a.{field}", f"set_b.{field}"))
+
+
+def _compared_with_centres(posts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(centre, node, weight, room, difference) for every set and the centre of each of its lists.
+
+    ``weight`` grows with the shingles that differ; the two are linked if it is
+    at most ``room``.
+    """
+    centres = posts.groupBy("token").agg(F.max(F.struct("shared", (-F.col("node")).alias("last"))).alias("top"))
+    stars = posts.join(centres, "token").select((-F.col("top.last")).alias("a"), F.col("node").alias("b"))
+    both = _with_sets(stars.filter("a != b").distinct(), sets).withColumn("common", _common("shingles"))
+    lacking, added = (F.size(f"set_{side}.shingles") - F.col("common") for side in "ab")
+    return both.select(
+        F.col("a").alias("centre"),
+        F.col("b").alias("node"),
+        (100 * lacking + percent * added).alias("weight"),
+        ((100 - percent) * F.size("set_a.shingles")).alias("room"),
+        F.concat(
+            F.array_except("set_a.shingles", "set_b.shingles"), F.array_except("set_b.shingles", "set_a.shingles")
+        ).alias("difference"),
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, least: int) -> DataFrame:
-    """The (a, b) pairs whose signatures agree often enough and whose full sets are ``percent`` alike."""
+def _met_by_difference(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups around one centre that share enough of their differences from it to be linked.
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.struct("lists", "shingles").alias(f"set_{name}"))
+    Sets of weights v and w are linked if and only if they share at least
+    (v + w - room) / (100 + percent) differences. One of them isn't linked to the
+    centre, so its weight is over ``room``, and the other must share (its weight
+    + 1) / (100 + percent). The bound for the unlinked one is lower where its
+    partner is linked: a partner's weight is at least ``percent`` for each
+    difference shared. The first difference that two sets share leaves each the
+    rest of its own to share; a pair for which that is too few is dropped there.
+    """
+    grouped = compared.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
+    mixed = grouped.groupBy("centre").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    posts = grouped.join(mixed.select("centre"), "centre").select(
+        "centre",
+        "node",
+        "group",
+        "weight",
+        "room",
+        F.ceil((F.col("weight") + 1) / (100 + percent)).alias("need"),
+        F.greatest(F.lit(1), F.ceil((F.col("weight") - F.col("room")) / 100)).alias("need_of_linked"),
+        F.explode("difference").alias("shingle"),
+    )
+    posts = posts.withColumn("token", F.xxhash64("centre", "shingle")).drop("shingle")
+    posts = stored(_shared(posts, ["centre", "node"], "group").drop("centre"), "differences")
+    posts = posts.withColumn("left", F.col("shared") - F.col("rarer"))
+    few, more = (F.col("left") >= F.col(need) for need in ("need", "need_of_linked"))
 
-    def common(field: str) -> Column:
-        return F.size(F.array_intersect(f"set_a.{field}", f"set_b.{field}"))
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        columns = [F.col(c).alias(f"{c}_{name}") for c in ("group", "weight", "room", "left")]
+        return rows.select("token", F.col("node").alias(name), *columns)
 
-    sizes = F.size("set_a.shingles"), F.size("set_b.shingles")
-    near = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
-    alike = (100 + percent) * common("shingles") >= percent * (sizes[0] + sizes[1])
-    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    return both.filter(F.when(near, F.when(common("lists") >= least, alike))).select("a", "b")
+    enough = f"least(left_a, left_b) * {100 + percent} >= weight_a + weight_b - room_a and group_a != group_b"
+    outside = posts.filter("weight > room")
+    linked = side("a", posts.filter("weight <= room").filter(few)).join(side("b", outside.filter(more)), "token").filter(enough)
+    unlinked = side("a", outside.filter(few)).join(side("b", outside.filter(few)), "token").filter(enough).filter("a < b")
+    return linked.union(unlinked).select("a", "b").distinct()
 
 
 def linked_sets(nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -165,32 +218,20 @@ def linked_sets(nodes: DataFrame, docs: DataFrame, width: int, percent: int) ->
     ``docs`` the (key, text) rows to read the sets of ``own`` keys from.
     """
     least = least_matches(percent)
-    posts = nodes.select("node", F.explode(_lists(F.col("signature"))).alias("token"))
-    posts = stored(_worth_merging(posts, "node", F.lit(least)), "posts")
-
-    wanted = nodes.join(posts.select("node").distinct(), "node").select("node", "own", "digest", _lists(F.col("signature")).alias("lists"))
-    read = docs.join(wanted, F.col("key") == F.col("own")).withColumn("set", shingle_set(F.col("text"), width))
-    sets = read.filter("set.digest = digest").select("node", "lists", "set.shingles").dropDuplicates(["node"])
-    sets = stored(sets, "sets")
-
-    centres = posts.groupBy("token").agg(F.max(F.struct("shared", (-F.col("node")).alias("last"))).alias("top"))
-    stars = posts.join(centres, "token").select((-F.col("top.last")).alias("a"), F.col("node").alias("b")).filter("a != b")
-    links = stored(_confirmed(stars, sets, percent, least), "links")
-
-    groups = component_roots(links)
-    grouped = posts.join(groups, "node", "left").select("node", "token", F.coalesce("root", "node").alias("group"))
-    mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_nodes = grouped.join(mixed.select("token"), "token").select("node", "group").distinct()
-    words = open_nodes.join(sets, "node").select(
-        "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("token")
-    )
-    rare = stored(_worth_merging(words, "group", F.ceil(F.col("size") * percent / 100)), "shingles")
-    a, b = (rare.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size"))) for side in "ab")
-    met = a.join(b, "token").filter(
-        f"group_a != group_b and node_a < node_b and least(size_a, size_b) * 100 >= greatest(size_a, size_b) * {percent}"
-    )
-    between = _confirmed(met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), sets, percent, least)
-    return links.union(between)
+    posts = _shared(nodes.select("node", F.explode("signature").alias("token")), ["node"], "node")
+    posts = stored(posts.filter(F.col("rarer") <= F.col("shared") - least), "posts")
+
+    wanted = nodes.join(posts.select("node").distinct(), "node").select("node", "own", "digest", "signature")
+    read = docs.join(wanted, F.col("key") == F.col("own"))
+    sets = read.select("node", "signature", shingles_of(F.col("text"), F.col("digest"), width).alias("shingles"))
+    sets = stored(sets.filter("shingles is not null"), "sets")
+
+    compared = stored(_compared_with_centres(posts, sets, percent), "compared")
+    links = compared.filter("weight <= room").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    met = _with_sets(_met_by_difference(compared, component_roots(links), percent), sets)
+    sizes = F.size("set_a.shingles") + F.size("set_b.shingles")
+    alike = (_common("signature") >= least) & ((100 + percent) * _common("shingles") >= percent * sizes)
+    return links.union(met.filter(alike).select("a", "b"))
 
 
 def near_duplicates(
