@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.storage import stored
 
-#: Blocks of each source, for one pass over it.
+#: Blocks of each source for one pass over it: this many at least, and some for every shard.
 BLOCKS = 1024
+BLOCKS_PER_SHARD = 16
 BLOCK_BITS = 30
+#: A table of at most this many blocks, some 20 MB, is sent to every task that deals documents.
+BROADCAST_BLOCKS = 500_000
 MAX_PASSES = 2
 
 
@@ -60,15 +63,15 @@ def shard_quotas(blocks: np.ndarray, shards: int, random: np.random.Generator) -
     return np.concatenate((shard_quotas(drawn, left, random), shard_quotas(blocks - drawn, shards - left, random)))
 
 
-def _place(key: str) -> Column:
+def _place(key: str, blocks: Column) -> Column:
     """A document's place in the permutation of its source, from its key alone, so that reruns agree."""
-    return F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(BLOCKS << BLOCK_BITS))
+    return F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.shiftleft(blocks.cast("bigint"), BLOCK_BITS))
 
 
 def plan_mix(
     docs: DataFrame, weights_of: Callable[[list], list], share: float, shards: int = 1, key: str = "doc_id", seed: int = 0
 ) -> DataFrame:
-    """One row per source: source, source_size, target, passes, cut and ends.
+    """One row per source: source, source_size, target, passes, cut, blocks and ends.
 
     ``docs`` has (key, source, size); ``weights_of`` maps the sources, in
     code-point order with null last, to their weights. The mix holds ``share``
@@ -78,7 +81,8 @@ def plan_mix(
     ``ends`` has the number of the source's blocks that the shards up to each
     one hold. The sources, unlike their documents, must fit on the driver.
     """
-    placed = docs.select("source", "size", _place(key).alias("place"))
+    pass_blocks = max(BLOCKS, BLOCKS_PER_SHARD * shards)
+    placed = docs.select("source", "size", _place(key, F.lit(pass_blocks)).alias("place"))
     placed = placed.withColumn("block", F.shiftright("place", BLOCK_BITS))
     blocks = stored(placed.groupBy("source", "block").agg(F.sum("size").alias("held")), "blocks")
     sizes = {r["source"]: r["size"] for r in blocks.groupBy("source").agg(F.sum("held").alias("size")).collect()}
@@ -89,7 +93,7 @@ def plan_mix(
         [(s, targets[s] - passes[s] * sizes[s]) for s in order],
         "source string, rest double",
     )
-    # The block in which each target falls; a source has few blocks, whatever its size.
+    # The block in which each target falls. Sources have a fixed number of blocks for each shard, whatever their rows.
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     running = with_source(blocks.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))), rest)
     falls = running.filter("before < rest and rest <= before + held").select("source", "block", F.expr("rest - before").alias("left"))
@@ -103,15 +107,15 @@ def plan_mix(
         .agg(F.min(F.when(~F.col("fits"), F.col("place"))).alias("cut"))
     )
     cuts = {r["source"]: (r["block"] + 1) << BLOCK_BITS if r["cut"] is None else r["cut"] for r in first_left.collect()}
-    taken = [passes[s] * BLOCKS + -(-cuts.get(s, 0) // (1 << BLOCK_BITS)) for s in order]
+    taken = [passes[s] * pass_blocks + -(-cuts.get(s, 0) // (1 << BLOCK_BITS)) for s in order]
     quotas = shard_quotas(np.array(taken, np.int64), shards, np.random.default_rng(seed)) if order else []
     ends = np.cumsum(quotas, axis=0)
     return docs.sparkSession.createDataFrame(
         [
-            (s, int(sizes[s]), float(targets[s]), passes[s], int(cuts.get(s, 0)), [int(e) for e in ends[:, i]])
+            (s, int(sizes[s]), float(targets[s]), passes[s], int(cuts.get(s, 0)), pass_blocks, ends[:, i].tolist())
             for i, s in enumerate(order)
         ],
-        "source string, source_size bigint, target double, passes int, cut bigint, ends array<int>",
+        "source string, source_size bigint, target double, passes int, cut bigint, blocks int, ends array<bigint>",
     )
 
 
@@ -123,8 +127,16 @@ def with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 
 def times_taken(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` with their source's plan and ``copies``, how often the mix takes each."""
-    more = (_place(key) < F.col("cut")).cast("int")
-    return with_source(docs, plan).withColumn("copies", F.col("passes") + more)
+    more = (_place(key, F.col("blocks")) < F.col("cut")).cast("int")
+    return with_source(docs, plan.drop("ends")).withColumn("copies", F.col("passes") + more)
+
+
+def shards_of_blocks(plan: DataFrame) -> DataFrame:
+    """(source, block, shard) for every block of the mix; the blocks of later passes follow those of the first."""
+    held = F.transform("ends", lambda end, shard: F.struct(shard, F.coalesce(F.get("ends", shard - 1), F.lit(0)), end))
+    held = plan.select("source", F.explode(held).alias("held")).select("source", F.col("held").cast("struct<shard:int,start:bigint,end:bigint>"))
+    blocks = F.explode(F.sequence("held.start", F.col("held.end") - 1)).alias("block")
+    return held.filter("held.end > held.start").select("source", blocks, "held.shard")
 
 
 def deal(docs: DataFrame, plan: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -135,8 +147,11 @@ def deal(docs: DataFrame, plan: DataFrame, shards: int, key: str = "doc_id") ->
     """
     rows = docs.select(key, "source", F.struct(*docs.columns).alias("row"))  # columns of any name pass through
     each = times_taken(rows, plan, key).filter("copies > 0").withColumn("pass", F.explode(F.expr("sequence(0, copies - 1)")))
-    block = F.col("pass") * BLOCKS + F.shiftright(_place(key), BLOCK_BITS)
-    shard = F.size(F.filter("ends", lambda end: end <= block)).alias("shard")
+    block = (F.col("pass") * F.col("blocks") + F.shiftright(_place(key, F.col("blocks")), BLOCK_BITS)).alias("block")
     order = F.xxhash64(F.lit("shuffle"), F.col(key), F.col("pass")).alias("order")
-    dealt = each.select("row", shard, order).repartitionById(shards, "shard")
+    blocks = shards_of_blocks(plan).withColumnRenamed("source", "owner")
+    if (plan.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0) <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    each = each.select("row", "source", block, order).join(blocks, ["block"]).filter(F.col("source").eqNullSafe(F.col("owner")))
+    dealt = each.select("row", "shard", "order").repartitionById(shards, "shard")
     return dealt.sortWithinPartitions("order").select("row.*")

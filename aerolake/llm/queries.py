@@ -99,7 +99,7 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     sized = stored(docs.select(*key), "sizes")
     n_shards = 1 + int(1.5 * (sized.agg(F.sum("size")).first()[0] or 0)) // SHARD_WORDS
     plan = mixing.plan_mix(sized, cycling_weights, share=1.5, shards=n_shards)
-    mix = stored(mixing.deal(docs, plan, n_shards), "mix")
+    mix = stored(mixing.deal(docs, plan, n_shards), "mix", compression="zstd")
     both = sized.select(*key, F.lit(0).alias("mixed")).unionByName(mix.select(*key, F.lit(1).alias("mixed")))
     counted = both.groupBy(*key).agg(F.sum("mixed").alias("dealt"), F.sum(1 - F.col("mixed")).alias("rows"))
     # Rows that share doc_id, source and size are taken equally often; each keeps its row.

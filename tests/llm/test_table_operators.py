@@ -121,6 +121,16 @@ def test_mix_comes_near_its_targets_and_shards_are_even(spark):
     assert mixing.plan_mix(table.limit(0), lambda sources: [], share=1.5).count() == 0
 
 
+def test_no_shard_of_many_is_empty(spark):
+    table = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"), F.lit(1).cast("long").alias("size"))
+    plan = mixing.plan_mix(table, lambda sources: [1], share=1.5, shards=4000)
+    blocks = mixing.shards_of_blocks(plan)
+    held = [r["count"] for r in blocks.groupBy("shard").count().collect()]
+    assert len(held) == 4000 and max(held) - min(held) <= 1
+    assert blocks.select("block").distinct().count() == blocks.count()
+    assert abs(blocks.count() / (1.5 * 4000 * mixing.BLOCKS_PER_SHARD) - 1) < 0.01
+
+
 def test_words_taken_are_counted_in_the_dealt_mix(spark, tmp_path, monkeypatch):
     rows = [(i if i % 50 else None, "w " * (i % 7), "ab"[i % 2] if i % 5 else None) for i in range(400)] + [(1, "w", "b")] * 2
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
