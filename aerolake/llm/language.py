@@ -127,7 +127,7 @@ def fit(texts: list[str], languages: list[str], steps: int = 60, penalty: float
         pairs.append((f"{level}:{a}", f"{level}:{b}"))
         weights.append(at[:-1].astype(np.float32))
         biases.append(at[-1])
-    return LanguageModel(known, pairs, np.array(weights).reshape(len(pairs), -1), np.array(biases))
+    return LanguageModel(known, pairs, np.array(weights).reshape(len(pairs), 1 << BUCKET_BITS), np.array(biases))
 
 
 def fit_on(labelled: DataFrame) -> LanguageModel:

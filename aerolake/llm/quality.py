@@ -133,13 +133,13 @@ def fit(texts: list[str], grades: np.ndarray, evidence: float = 5.0, steps: int
 def fit_on(graded: DataFrame) -> GradeModel:
     """Fits on all rows of (text, grade), which the driver must be able to hold: pass a bounded sample.
 
-    Null texts count as empty; rows without a grade are left out. There must be
-    rows of two grades at least.
+    Null texts count as empty; rows without a grade are left out. Without rows of
+    two grades nothing tells texts apart, and all of them get the highest grade.
     """
     rows = graded.filter("grade is not null").toArrow()
     grades = rows["grade"].to_numpy().astype(np.int64)
     if len(np.unique(grades)) < 2:
-        raise ValueError("a quality model needs texts of at least two grades")
+        return GradeModel(np.zeros(1, np.uint64), np.zeros(1), np.full(max(1, grades.max(initial=0)), -50.0))
     return fit([t or "" for t in rows["text"].to_pylist()], grades)
 
 

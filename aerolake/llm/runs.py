@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 
 SPACE, LETTER, DIGIT, SYMBOL = range(4)
 
+#: Bytes of text that a task works on at once; its arrays take up to a hundred times as much.
+PART = 1 << 18
+
 # Multipliers of the run hash; odd, so they can be inverted modulo 2**64.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -51,7 +54,7 @@ def slices(texts: list[str], chars: int = 1 << 20) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def parts(values: pa.Array, size: int = 1 << 20) -> Iterator[list]:
+def parts(values: pa.Array, size: int = PART) -> Iterator[list]:
     """The strings or bytes of an Arrow array in consecutive lists of about ``size`` bytes, so few are held at once."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     start = done = 0
@@ -61,7 +64,7 @@ def parts(values: pa.Array, size: int = 1 << 20) -> Iterator[list]:
         start, done = end, ends[end - 1]
 
 
-def texts(values: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+def texts(values: pa.Array, size: int = PART) -> Iterator[list[str]]:
     """``parts`` with nulls as empty texts."""
     for part in parts(values, size):
         yield [text or "" for text in part]
@@ -89,7 +92,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64; the last ones made are kept."""
     held = _powers.get(int(base))
     if held is None or len(held) < n:
-        held = np.full(max(n, 1 << 20), base, np.uint64)
+        held = np.full(max(n, PART), base, np.uint64)
         held[0] = 1
         held = np.cumprod(held, dtype=np.uint64)
         if len(held) <= 1 << 22:

@@ -163,16 +163,12 @@ def keep_one(
     Of repeated rows one stays. Where no row of a group has a key, one row of
     each fingerprint stays. All columns are kept as they are.
     """
-    printed = stored(docs.withColumn("_print", fingerprint(F.col(text), shingle)), "printed")
-    groups = near_duplicates(printed.select(key, F.col("_print").alias("fingerprint")), key, max_bits)
-    firsts = groups.filter(F.col(key) == F.col("component_id")).groupBy(key).agg(F.min("fingerprint").alias("_first"))
-    nameless = groups.filter("component_id is null").select(key, F.col("fingerprint").alias("_first")).distinct()
-    kept = firsts.union(nameless).withColumnRenamed(key, "_key")
-    same = printed[key].eqNullSafe(kept["_key"]) & (printed["_print"] == kept["_first"])
-    order = Window.partitionBy("_key", "_first").orderBy("_print")
-    return (
-        printed.join(kept, same)
-        .withColumn("_copy", F.row_number().over(order))
-        .filter("_copy = 1")
-        .select(*(docs.columns))
-    )
+    row = F.struct(*docs.columns).alias("row")  # columns of any name pass through
+    printed = stored(docs.select(row, F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("print")), "printed")
+    groups = near_duplicates(printed.select("key", F.col("print").alias("fingerprint")), "key", max_bits)
+    firsts = groups.filter(F.col("key") == F.col("component_id")).groupBy("key").agg(F.min("fingerprint").alias("first"))
+    nameless = groups.filter("component_id is null").select("key", F.col("fingerprint").alias("first")).distinct()
+    kept = firsts.union(nameless).withColumnRenamed("key", "owner")
+    same = printed["key"].eqNullSafe(kept["owner"]) & (printed["print"] == kept["first"])
+    order = Window.partitionBy("owner", "first").orderBy("print")
+    return printed.join(kept, same).withColumn("copy", F.row_number().over(order)).filter("copy = 1").select("row.*")
