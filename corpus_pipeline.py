@@ -1,7 +1,9 @@
 """Turns the raw documents into a tokenised training mix, in five stages.
 
 Each stage takes the session, the documents that the one before kept, and the
-folder of the standard tables. All but the last return the columns of documents.
+folder of the standard tables. All but the last return the columns of documents,
+and of any others that they have. Null texts count as empty, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,29 +19,36 @@ SHARD_WORDS = 5_000_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are probably of low quality or toxic, as graded by a model of the labelled ones."""
+    """Drops documents that are probably of low quality or toxic, as graded by a model of the labelled ones.
+
+    Nothing tells against an empty text, so it stays; repeated rows share their text's fate.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit_on(quality.graded_sample(docs, labels))
-    graded = docs.withColumn("_grade", quality.grade(F.col("text"), model))
-    return graded.filter(F.col("_grade.tail") >= queries.GOOD).drop("_grade")
+    graded = docs.select(F.struct(*docs.columns).alias("row"), quality.grade(F.col("text"), model).alias("grade"))
+    return graded.filter(F.col("grade.tail") >= queries.GOOD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group whose fingerprints are linked by steps of two bits at most."""
+    """Keeps one document of each group whose fingerprints are linked by steps of two bits at most.
+
+    Empty texts are one group, and so are repeated rows.
+    """
     return simhash.keep_one(docs, shingle=3, max_bits=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces e-mail and IP addresses, card and phone numbers by their kind."""
-    found = docs.withColumn("_found", personal.personal_data(F.col("text"), personal.fit()))
-    clean = found.withColumn("text", personal.redacted(F.col("text"), F.col("_found")))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Replaces e-mail and IP addresses, card and phone numbers by their kind. Null texts stay null."""
+    spans = personal.personal_data(F.col("text"), personal.fit()).alias("spans")
+    found = docs.select(F.struct(*docs.columns).alias("row"), spans)
+    clean = found.select(F.col("row").withField("text", personal.redacted(F.col("row.text"), F.col("spans"))).alias("row"))
+    return clean.select(F.col("row").withField("n_chars", F.length("row.text").cast("bigint")).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mixes the sources by weight to one and a half times the corpus, dealt out to shards and shuffled.
 
-    A document is taken up to twice.
+    A document is taken up to twice. Texts without words are taken like any other; repeated rows each count.
     """
     sized = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     words = sized.agg(F.sum("size")).first()[0] or 0
