@@ -141,7 +141,7 @@ def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFram
     """The personal data of every document: counts and a digest of what the patterns find, and all spans.
 
     Spans read kind:start:end and are joined by commas. Those that the tagger
-    adds are in ``spans`` only.
+    adds are in ``spans`` only, and ``n_secret`` counts its access tokens.
     """
     docs = _table(spark, source_dir, "documents")
     found = docs.select("doc_id", personal.personal_data(F.col("text"), personal.fit()).alias("found"))
@@ -150,11 +150,12 @@ def personal_data_in_documents(spark: SparkSession, source_dir: str) -> DataFram
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(kind):
-        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    def count(spans, kind):
+        return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    counts = map(count, personal.KINDS)
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("found").alias("spans"))
+    counts = [count(base, kind) for kind in personal.PATTERNED]
+    digest = F.sha2(joined(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, joined("found").alias("spans"), count("found", "secret"))
 
 
 def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
