@@ -25,6 +25,8 @@ BUCKET_BITS = 36
 #: Letters that stand for a word's stem, so that its endings share a weight.
 STEM = 4
 REPEATS = 5
+#: Scripts without spaces between words stay far below this between two marks.
+LONGEST_WORD = 200
 CAPITALS, STEMS, AGAIN = (np.uint64(x) for x in (0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x27D4EB2F165667C5))
 
 
@@ -53,6 +55,22 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((text, text[long], text[capitals], text[again])), hashed >> np.uint64(64 - BUCKET_BITS)
 
 
+def readable(texts: list[str]) -> np.ndarray:
+    """Whether words make up a tenth or more of each text's characters, white space aside.
+
+    Runs of over ``LONGEST_WORD`` letters aren't words. Empty texts, bare numbers and
+    strings of marks aren't readable.
+    """
+    points, offsets = runs.code_points(texts)
+    kinds = runs.classes()[points]
+    starts, ends = runs.runs(kinds)
+    sizes = ends - starts
+    text = np.searchsorted(offsets, starts, "right") - 1
+    words = np.bincount(text, sizes * ((kinds[starts] == runs.LETTER) & (sizes <= LONGEST_WORD)), len(texts))
+    filled = np.bincount(text, sizes * (kinds[starts] != runs.SPACE), len(texts))
+    return (words > 0) & (words >= 0.1 * filled)
+
+
 def distinct(text: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's feature numbers once, sorted by text."""
     key = np.unique(text.astype(np.uint64) << np.uint64(BUCKET_BITS) | number.astype(np.uint64))
@@ -68,13 +86,13 @@ class GradeModel:
     thresholds: np.ndarray
 
     def tails(self, texts: list[str]) -> np.ndarray:
-        """P(grade > j) for each text and threshold j."""
+        """P(grade > j) for each text and threshold j; 0 for texts without readable words."""
         text, bucket = features(texts)
         number = np.searchsorted(self.buckets[:-1], bucket)
         known = self.buckets[number] == bucket
         text, number = distinct(text[known], number[known])
         score = np.bincount(text, self.weights[number], len(texts))
-        return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
+        return readable(texts)[:, None] / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
 def fit(texts: list[str], grades: np.ndarray, evidence: float = 5.0, steps: int = 100, penalty: float = 1e-4) -> GradeModel:
@@ -134,7 +152,7 @@ def fit_on(graded: DataFrame) -> GradeModel:
     """Fits on all rows of (text, grade), which the driver must be able to hold: pass a bounded sample.
 
     Null texts count as empty; rows without a grade are left out. Without rows of
-    two grades nothing tells texts apart, and all of them get the highest grade.
+    two grades nothing tells texts apart, and all readable ones get the highest grade.
     """
     rows = graded.filter("grade is not null").toArrow()
     grades = rows["grade"].to_numpy().astype(np.int64)
@@ -160,7 +178,7 @@ def graded_sample(docs: DataFrame, labels: DataFrame, size: int = 6000) -> DataF
 def grade(text: Column, model: GradeModel) -> Column:
     """A struct of ``expected_grade`` and ``tail``, the chance of the highest grade.
 
-    Null and empty texts have no features and get what the thresholds alone say.
+    Null and empty texts, and others without readable words, get 0 for both.
     """
 
     @F.arrow_udf("expected_grade double, tail double")
