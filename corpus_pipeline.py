@@ -21,7 +21,7 @@ SHARD_WORDS = 5_000_000
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are probably of low quality or toxic, as graded by a model of the labelled ones.
 
-    Nothing tells against an empty text, so it stays; repeated rows share their text's fate.
+    Texts without readable words, such as null and empty ones, go too; repeated rows share their text's fate.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit_on(quality.graded_sample(docs, labels))
@@ -38,11 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces e-mail and IP addresses, card and phone numbers by their kind. Null texts stay null."""
-    spans = personal.personal_data(F.col("text"), personal.fit()).alias("spans")
-    found = docs.select(F.struct(*docs.columns).alias("row"), spans)
-    clean = found.select(F.col("row").withField("text", personal.redacted(F.col("row.text"), F.col("spans"))).alias("row"))
-    return clean.select(F.col("row").withField("n_chars", F.length("row.text").cast("bigint")).alias("row")).select("row.*")
+    """Replaces addresses, card and phone numbers and access tokens by their kind. Null texts stay null."""
+    clean = docs.withColumn("text", personal.redacted(F.col("text"), personal.fit()))
+    return clean.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
