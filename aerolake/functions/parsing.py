@@ -101,3 +101,21 @@ def clock_minutes(n: Column) -> Column:
 def hour_of_clock(hhmm: Column | str) -> Column:
     """Hour part of an ``'HH:MM'`` string as an integer."""
     return F.substring(_col(hhmm), 1, 2).cast("int")
+
+
+def repaired_text(text: Column | str) -> Column:
+    """Text whose UTF-8 bytes were once read as Latin-1, such as ``Ã©`` for ``é``, as it was meant; other text as it is.
+
+    Text that was misread several times is repaired as often. Each repair at
+    least halves the characters beyond ASCII, so the length's binary digits
+    are steps enough.
+    """
+    text = _col(text)
+
+    def once(value: Column) -> Column:
+        latin = value.rlike(r"\A[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*\z")
+        meant = F.when(latin, F.try_validate_utf8(F.encode(value, "ISO-8859-1").cast("string")))
+        return F.coalesce(meant, value)
+
+    steps = F.sequence(F.lit(1), F.length(F.bin(F.length(text))))
+    return F.aggregate(steps, text, lambda value, _: once(value))

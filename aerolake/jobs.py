@@ -265,6 +265,13 @@ def clean_airports(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return lookups.write_lookup(spark, lookups.airports(spark, source_dir), f"{root}/airports")
 
 
+def repair_airport_text(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the silver table of all complete airport records, with mis-encoded names, cities and countries repaired."""
+    root = _out(spark, out_dir, "silver")
+    records = storage.read_table(spark, source_dir, lookups.AIRPORT_TABLE)
+    return lookups.write_lookup(spark, lookups.repaired_airports(records), f"{root}/repaired_airports")
+
+
 def clean_carriers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the two-column, deduplicated silver carriers lookup."""
     root = _out(spark, out_dir, "silver")
@@ -483,6 +490,11 @@ def carrier_station_periods(spark: SparkSession, source_dir: str, most_days: int
     return movements.station_periods(clean(spark, source_dir), most_days)
 
 
+def peak_flights_aloft(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and year, the most of its flights in the air at once: how many aircraft it needs at least."""
+    return movements.peak_aloft(clean(spark, source_dir))
+
+
 # Quality checks ------------------------------------------------------------------
 
 

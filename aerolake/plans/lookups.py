@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerolake.functions import parsing
 from aerolake.operators import transforms
 from aerolake.sources import storage
 from aerolake.specs import BAD_AIRPORT_CODES, BAD_AIRPORT_NAMES
@@ -41,6 +43,19 @@ def clean_airports(
     )
 
 
+def repaired_airports(records: DataFrame) -> DataFrame:
+    """Positional airport records with their id, mis-encoded texts repaired, and whether any was.
+
+    Drops rows with a null in any of the four texts and no others: names that
+    ``clean_airports`` excludes for their spelling are kept and repaired.
+    """
+    named = transforms.name_positional(records, {0: "airport_id"} | AIRPORT_POSITIONS)
+    complete = transforms.drop_null_rows(named, AIRPORT_NAMES)
+    repaired = [parsing.repaired_text(name).alias(name) for name in AIRPORT_NAMES]
+    both = complete.select("airport_id", F.struct(*AIRPORT_NAMES).alias("old"), F.struct(*repaired).alias("new"))
+    return both.select("airport_id", "new.*", (F.col("old") != F.col("new")).alias("was_repaired"))
+
+
 def clean_carriers(carriers: DataFrame) -> DataFrame:
     """Carrier list to distinct (carrier_code, carrier_name) pairs without nulls."""
     renamed = transforms.rename_columns(carriers, CARRIER_RENAMES).select(*CARRIER_RENAMES.values())

@@ -7,7 +7,7 @@ arrival time, on the next day if that clock time is the earlier one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import parsing
@@ -62,6 +62,43 @@ def connections(moves: DataFrame, shortest: int = 45, longest: int = 180) -> Dat
     )
 
 
+def peak_aloft(flights: DataFrame) -> DataFrame:
+    """Per carrier and year of departure, the most of its flights in the air at once, and when that first was.
+
+    Flights alike in everything but their extract are one flight, and those
+    without air time are left out. A flight is in the air from its departure up
+    to, but not including, ``air_time`` minutes later; only moments of departure
+    are looked at, each after all departures of that minute.
+    """
+    own = flights.filter("air_time > 0").drop("source_year").distinct()
+    left = F.unix_date("flight_date").cast("bigint") * 1440 + _minutes(F.col("dep_time"))
+    ends = F.array(
+        F.struct(left.alias("at"), F.lit(1).alias("change"), F.lit(True).alias("leaves")),
+        F.struct((left + F.col("air_time")).alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("leaves")),
+    )
+    keys = ["carrier_code", "day"]
+    changes = (
+        own.select("carrier_code", F.explode(ends).alias("end"))
+        .groupBy("carrier_code", F.floor(F.col("end.at") / 1440).alias("day"), F.col("end.at").alias("at"))
+        .agg(F.sum("end.change").alias("change"), F.max("end.leaves").alias("leaves"))
+        .checkpoint()
+    )
+    # A running sum over each day, on top of what the days before left in the air, spreads a busy carrier over tasks.
+    before = Window.partitionBy("carrier_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy(*keys).agg(F.sum("change").alias("change"))
+    carried = days.select(*keys, F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
+    within = F.sum("change").over(Window.partitionBy(*keys).orderBy("at"))
+    aloft = changes.withColumn("within", within).filter("leaves").join(carried, keys)
+    moment = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(day, 0, at - day * 1440)")
+    counted = aloft.select("carrier_code", moment.alias("moment"), (F.col("carried") + F.col("within")).alias("aloft"), "at")
+    top = F.max(F.struct("aloft", -F.col("at"), "moment"))
+    return (
+        counted.groupBy("carrier_code", F.year("moment").alias("flight_year"))
+        .agg(top.alias("top"))
+        .select("carrier_code", "flight_year", F.col("top.aloft").alias("peak"), F.col("top.moment").alias("peak_at"))
+    )
+
+
 def inbound_delay_effect(moves: DataFrame, minutes: int = 120) -> DataFrame:
     """Per airport: how the mean delay of the arrivals in the ``minutes`` before a departure goes with its own delay.
 

@@ -506,6 +506,14 @@ CARRIER_STATION_PERIODS = CLEAN + (
     "CAST(sum(flights) AS BIGINT) AS flights, (SELECT max(flight_date) FROM clean) - max(flight_date) <= 30 AS still_open "
     "FROM numbered GROUP BY carrier_code, airport_code, period"
 )
+PEAK_FLIGHTS_ALOFT = CLEAN + (
+    ", flown AS (SELECT DISTINCT * EXCLUDE (source_year), flight_date + CAST(dep_time AS TIME) AS left_at FROM clean WHERE air_time > 0), "
+    "moments AS (SELECT DISTINCT carrier_code, left_at FROM flown), "
+    "counted AS (SELECT m.carrier_code, m.left_at, count(*) AS aloft FROM moments m JOIN flown f ON f.carrier_code = m.carrier_code "
+    "AND f.left_at <= m.left_at AND f.left_at + f.air_time * INTERVAL 1 MINUTE > m.left_at GROUP BY ALL) "
+    "SELECT carrier_code, CAST(year(left_at) AS INT) AS flight_year, aloft AS peak, left_at AS peak_at FROM counted "
+    "QUALIFY row_number() OVER (PARTITION BY carrier_code, year(left_at) ORDER BY aloft DESC, left_at) = 1"
+)
 MONTHLY_REPORT_WITH_2020 = CARRIER_MONTHLY_DELAYS.replace(CLEAN_FLIGHTS, CLEAN_FLIGHTS_WITH_2020)
 COMPACTED_FLIGHTS = f"SELECT source_year, count(*) AS flights FROM ({CLEAN_FLIGHTS_WITH_2020}) GROUP BY source_year"
 _PLACES = (

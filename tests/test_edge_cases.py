@@ -187,3 +187,11 @@ def test_route_changes_count_new_and_dropped_routes(spark):
         ("AA", 2018): (1, 1, 0),
         ("BB", 2016): (1, 1, 0),
     }
+
+
+def test_repaired_airports_keep_all_complete_records(spark):
+    # Made-up records: a known-bad spelling, a missing-code mark, a repeated row and a null city.
+    rows = [(1, "PlÃ¡cido de Castro", "Rio", "Brazil", "RBR"), (2, "Old", "A", "B", "\\N"), (2, "Old", "A", "B", "\\N"), (3, "X", None, "B", "C")]
+    records = spark.createDataFrame(rows, "_c0 long, _c1 string, _c2 string, _c3 string, _c4 string")
+    got = sorted(map(tuple, lookups.repaired_airports(records).collect()))
+    assert got == [(1, "Plácido de Castro", "Rio", "Brazil", "RBR", True), *[(2, "Old", "A", "B", "\\N", False)] * 2]

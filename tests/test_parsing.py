@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import random
 import re
 
 import pytest
@@ -78,3 +79,25 @@ def test_null_stays_null(spark, ansi):
         parsing.clock_time("raw"), parsing.whole_number("raw"), parsing.flight_date("raw")
     ).first()
     assert tuple(row) == (None, None, None)
+
+
+def _meant(text):
+    """Undoes misread bytes as often as there are any."""
+    while text and any(c > "\x7f" for c in text):
+        try:
+            text = text.encode("latin-1").decode("utf-8")
+        except UnicodeError:
+            break
+    return text
+
+
+def test_misread_text_is_repaired(spark):
+    rng = random.Random(5)
+    texts = ["Plácido", "PlÃ¡cido", "", None, "\\N", " São ", "東京", "Ã", "é\u2028", "Ã©\n", "Ã©東"]
+    texts += ["".join(rng.choices("aéßÃ©Â¡東€ ", k=rng.randint(1, 6))) for _ in range(200)]
+    misread = [t.encode().decode("latin-1") for t in texts if t]
+    texts += misread + [t.encode().decode("latin-1") for t in misread]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").orderBy("id")
+    once = parsing.repaired_text("text")
+    got = rows.select(once.alias("once"), parsing.repaired_text(once).alias("twice")).collect()
+    assert [r["once"] for r in got] == list(map(_meant, texts)) == [r["twice"] for r in got]

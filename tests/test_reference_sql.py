@@ -84,6 +84,7 @@ CASES = {
     "airport_connections": (jobs.airport_connections, ref.AIRPORT_CONNECTIONS),
     "inbound_delay_effect": (jobs.inbound_delay_effect, ref.INBOUND_DELAY_EFFECT),
     "carrier_station_periods": (jobs.carrier_station_periods, ref.CARRIER_STATION_PERIODS),
+    "peak_flights_aloft": (jobs.peak_flights_aloft, ref.PEAK_FLIGHTS_ALOFT),
     "build_star_schema": (jobs.build_star_schema, ref.STAR_SCHEMA),
     "refresh_monthly_report": (jobs.refresh_monthly_report, ref.MONTHLY_REPORT_WITH_2020),
     "write_carrier_layer": (jobs.write_carrier_layer, ref.CLEAN_CARRIERS_TABLE),
