@@ -1,7 +1,7 @@
 """Licences named in texts, recognised by their sentences.
 
 The known licence sentences are looked for wherever a sentence or a line starts,
-whatever their case, punctuation and line breaks. What remains of a text is a
+and "licensed under" within sentences too, whatever their case, punctuation and line breaks. What remains of a text is a
 short sequence of sentence names, which is matched against rules: a licence and
 the sentences that state it, in order. Only Spark expressions are used.
 """
@@ -37,9 +37,9 @@ SENTENCES = {
     "bsd-no-endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "mpl-2.0-notice": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "unlicense-domain": "this is free and unencumbered software released into the public domain",
-    "cc0-waiver": r"to the extent possible under law [\s\S]{1,200}? waived all copyright and related or neighboring rights to [\s\S]{1,200}?",
+    "cc0-waiver": "waived all copyright and related or neighboring rights",
     "cc0-dedication": "to the extent possible under law the author(s)? (have|has) dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
-    "all-rights-reserved": r"((copyright|c|[0-9]+) [^\n!?:]{1,200}? )?all rights reserved",
+    "all-rights-reserved": "all rights reserved",
 }
 
 #: Licences and the sentences that state them in this order; earlier rules take their sentences first.
@@ -102,14 +102,23 @@ PROPRIETARY = "Proprietary"
 GAP = r"[^\p{L}\p{N}]++"
 #: A sentence starts after a mark or a line break, and ends before one.
 START = r"(?:^|[\n.!?:])[^\p{L}\p{N}\n.!?:]*+"
-END = r"(?=[^\p{L}\p{N}\n.!?:]*+(?:\n|[.!?:](?![\p{L}\p{N}])|\z))"
-
-
-UNDER = "(this [a-z]+ is )?(licensed|released|distributed|published|available) under (the terms of )?(an |a |the )?"
+END = r"(?=[^\p{L}\p{N}\n.!?:]*+(?:\n|[.!?:](?![\p{L}\p{N}])|\z)|[^\p{L}\p{N}\n.!?:,;(]*+(?:[,;(]|(?:and|or|to)\b))"
+#: These words also start a notice within a sentence, unless they are denied.
+WITHIN = (
+    r"(?=(?:licensed|released|distributed|published|available|waived|all)[^\p{L}\p{N}]{1,9}(?:under|all|rights)\b)"
+    r"(?<![\p{L}\p{N}])(?<!\b(?:not|never|longer)\s{1,2})(?<!n['’]t\s{1,2})"
+)
+#: Right after a notice, another licence may follow.
+ALSO = r"(?!\A)\G[^\p{L}\p{N}\n.!?:]++(?:and|or)\s++(?:the\s++)?"
+#: What stands before a licence's name where nothing says "licensed under".
+NAMED = r"(?<=\b(?:licen[cs]e[ \t]{0,9}:[ \t]{0,9}|(?:and|or)\s{1,9}(?:the\s{1,9})?))"
+
+
+UNDER = "(this [a-z]+ is )?(licensed|released|distributed|published|available) under (the terms of )?(either (of )?)?(an |a |the )?"
 #: A tag that names licences by their SPDX identifiers, such as "(MIT OR GPL-2.0-only WITH Classpath-exception-2.0)".
 TAG = "spdx-license-identifier:"
-_ID = r"[a-z0-9]++(?:[.:-][a-z0-9]++){0,30}+\+?"
-_EXPRESSION = rf"[ \t(]*+{_ID}(?:[ \t)]++(?:and|or|with)[ \t(]++{_ID}){{0,99}}+"
+_ID = r"[a-z0-9]++(?:[.:-][a-z0-9]++)*+\+?"
+_EXPRESSION = rf"[ \t(]*+{_ID}(?:[ \t)]++(?:and|or|with)[ \t(]++{_ID})*+"
 
 
 def _pattern(sentence: str) -> str:
@@ -127,9 +136,11 @@ def sentence_names(text: Column) -> Column:
     notices = {name: _pattern(sentence) for name, sentence in SENTENCES.items()}
     called = {name: f"(?:{_pattern(words)})" for name, words in NAMES.items()}
     under, after = _pattern(UNDER), _pattern("( license)?")
-    known = f"(?:{'|'.join(notices.values())}|{under}(?:{'|'.join(called.values())}){after}){END}"
-    found = F.regexp_extract_all(text, F.lit(f"(?i)(?:{START}|(?={TAG}))({known}|{TAG}{_EXPRESSION})"), F.lit(1))
-    patterns = notices | {name: f"{under}{words}{after}" for name, words in called.items()}
+    known = f"(?:{'|'.join(notices.values())}|(?:{under}|{NAMED})(?:{'|'.join(called.values())}){after}){END}"
+    found = F.regexp_extract_all(
+        text, F.lit(f"(?i)(?:{START}|(?={TAG})|{WITHIN}|{ALSO})({known}|{TAG}{_EXPRESSION})"), F.lit(1)
+    )
+    patterns = notices | {name: f"(?:{under})?{words}{after}" for name, words in called.items()}
 
     def name_of(sentence):
         tag = F.concat(F.lit("spdx "), F.trim(F.substring(sentence, len(TAG) + 1, 1 << 30)))
