@@ -1,9 +1,8 @@
 """Structured Streaming jobs over flight extracts as they land.
 
 Landed extracts arrive as Parquet files in a landing folder (one or more files
-per extract, either header layout). The file source reads them oldest first, a
-few per micro-batch, and every job keeps its progress in a checkpoint folder,
-so a stopped job resumes where it stopped and no file is read twice:
+per extract, either header layout). Every job keeps its progress in a checkpoint
+folder, so a stopped job resumes where it stopped and no file is read twice:
 
 * ``ingest`` appends clean rows to the flights table through the file sink,
   whose commit log makes each batch visible exactly once;
@@ -13,9 +12,11 @@ so a stopped job resumes where it stopped and no file is read twice:
 * ``long_delay_alerts`` appends one alert per very late flight, joined to the
   carrier names.
 
-Every job runs with ``availableNow``: it processes what has landed and stops.
-``files_per_batch`` sets how many landed files one micro-batch takes; results do
-not depend on it, only batch sizes do.
+Every job runs with ``availableNow``: it processes what has landed and stops. One
+micro-batch takes all of that, so the number of batches doesn't grow with the
+files, and an extract of many files is taken whole: rows of its later files can't
+be late because of its earlier ones. ``files_per_batch`` may limit a batch to that
+many files, oldest first, where each extract is a single file.
 """
 
 from __future__ import annotations
@@ -52,13 +53,12 @@ LANDING_COLUMNS: tuple[str, ...] = ("source_file",) + tuple(
 LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LANDING_COLUMNS])
 
 
-def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed extract lines as a stream, oldest files first."""
+def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed extract lines as a stream, in one batch or, with a limit, oldest files first."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .option("maxFileAge", "36500d")
+        .options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
         .parquet(landing_dir)
     )
 
@@ -87,7 +87,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest(
-    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append every newly landed extract's clean rows to the flights table, exactly once.
 
@@ -128,7 +128,7 @@ def hourly_departures(
     out_path: str,
     checkpoint: str,
     lateness: str = "14 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Departures per origin in tumbling event-time hours, tolerating late-filed rows.
 
@@ -159,7 +159,7 @@ def hourly_departures(
 
 
 def running_carrier_delays(
-    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running flights and mean departure delay per carrier, rewritten after every batch.
 
@@ -188,7 +188,7 @@ def long_delay_alerts(
     out_path: str,
     checkpoint: str,
     threshold: int = 180,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One alert row per streamed clean flight delayed ``threshold`` minutes or more.
 

@@ -103,3 +103,18 @@ def test_late_rows_within_lateness_count_and_restarts_count_once(spark):
     alerts = flights_stream.long_delay_alerts(spark, landing, carriers, alert_out, alert_ck)
     assert alerts.count() == 2
     assert flights_stream.long_delay_alerts(spark, landing, carriers, alert_out, alert_ck).count() == 2
+
+
+def test_an_extract_of_several_files_is_taken_whole(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(root, "landing")
+    # Made-up flights: the extract's first file holds its last day, so its other files are months older.
+    for number, date in enumerate(["2018-12-31", "2018-01-01", "2018-06-01", "2018-01-01"]):
+        rows = [_flight(LONG_LAYOUT, "OP_CARRIER", date, "AA", "905.0", "10.0")]
+        _land(spark, os.path.join(landing, str(number)), "2018.csv", LONG_LAYOUT, rows, 1_700_000_000 + number)
+    hourly = flights_stream.hourly_departures(spark, landing, os.path.join(root, "h"), os.path.join(root, "hck"))
+    got = {str(r["window_start"]): r["departures"] for r in hourly.collect()}
+    assert got == {"2018-01-01 09:00:00": 2, "2018-06-01 09:00:00": 1, "2018-12-31 09:00:00": 1}
+    flights_stream.running_carrier_delays(spark, landing, os.path.join(root, "r"), os.path.join(root, "rck"))
+    # One batch for all files, however many there are.
+    assert [f for f in os.listdir(os.path.join(root, "rck", "commits")) if f.isdigit()] == ["0"]
