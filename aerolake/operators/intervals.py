@@ -17,12 +17,14 @@ def sums_within(
     high: int,
     values: Sequence[str],
     block: int = 1440,
+    narrower: Sequence[str] = (),
 ) -> DataFrame:
     """Adds to each row of ``probes`` the sums of ``values`` over the points ``low`` to ``high`` after it, both included.
 
     Points count if they agree with the probe in all ``keys``; ``at`` is a whole
     number in both tables. Sums are 0 where there is no such point. Probes must
-    be distinct rows, so group repeated ones first.
+    be distinct rows, so group repeated ones first. With ``narrower``, further columns
+    of both tables, ``same_<value>`` sums only the points that agree in these too.
 
     Time is cut into blocks of ``block`` units, so a busy key is spread over many
     tasks. A running sum over each block's points then gives every probe the
@@ -40,17 +42,22 @@ def sums_within(
     )
     nothing = [F.lit(0).cast(points.schema[v].dataType).alias(f"_{v}") for v in values]
     edges = probes.select(
-        *keys, number(F.col(at)), F.struct("*").alias("_probe"), F.explode(ends).alias("_end"), *nothing
-    ).select(*keys, "_block", "_probe", F.col("_end.time").alias("_at"), F.col("_end.sign").alias("_sign"), *(f"_{v}" for v in values))
+        *keys, *narrower, number(F.col(at)), F.struct("*").alias("_probe"), F.explode(ends).alias("_end"), *nothing
+    ).select(*keys, *narrower, "_block", "_probe", F.col("_end.time").alias("_at"), F.col("_end.sign").alias("_sign"), *(f"_{v}" for v in values))
     seen_in = F.explode(F.array_distinct(F.array(number(F.col(at) - high), number(F.col(at) - low)))).alias("_block")
-    counted = points.select(*keys, seen_in, F.col(at).alias("_at"), *(F.col(v).alias(f"_{v}") for v in values))
+    counted = points.select(*keys, *narrower, seen_in, F.col(at).alias("_at"), *(F.col(v).alias(f"_{v}") for v in values))
 
     group = [*keys, "_block"]
-    running = Window.partitionBy(*group).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running(value: str, *more: str) -> Column:
+        own = Window.partitionBy(*group, *more).orderBy("_at")
+        return F.sum(f"_{value}").over(own.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    totals = {v: running(v) for v in values} | {f"same_{v}": running(v, *narrower) for v in values if narrower}
     rows = edges.unionByName(counted, allowMissingColumns=True)
-    rows = rows.select(*group, "_probe", "_sign", *(F.sum(f"_{v}").over(running).alias(f"_{v}") for v in values))
-    sums = [F.sum(F.col("_sign") * F.col(f"_{v}")).alias(v) for v in values]
-    return rows.filter("_sign is not null").groupBy(*group, "_probe").agg(*sums).select("_probe.*", *values)
+    rows = rows.select(*group, "_probe", "_sign", *(total.alias(f"_{v}") for v, total in totals.items()))
+    sums = [F.sum(F.col("_sign") * F.col(f"_{v}")).alias(v) for v in totals]
+    return rows.filter("_sign is not null").groupBy(*group, "_probe").agg(*sums).select("_probe.*", *totals)
 
 
 def unbroken_periods(days: DataFrame, keys: Sequence[str], date: str, most_days: int) -> DataFrame:

@@ -46,15 +46,21 @@ def connections(moves: DataFrame, shortest: int = 45, longest: int = 180) -> Dat
     arrival, not back to where that came from. All departures in that time are
     counted, less those that go back.
     """
-    arrivals = moves.filter("arrived is not null").groupBy(
-        F.col("dest").alias("airport"), F.col("origin").alias("other"), F.col("arrived").alias("at")
-    ).agg(F.count(F.lit(1)).alias("arrivals"))
-    leaving = moves.groupBy(F.col("origin").alias("airport"), F.col("dest").alias("other"), F.col("departed").alias("at"))
-    back = leaving.agg(F.count(F.lit(1)).alias("back"))
-    onward = back.groupBy("airport", "at").agg(F.sum("back").alias("onward"))
-    seen = sums_within(arrivals, onward, ["airport"], "at", shortest, longest, ["onward"])
-    seen = sums_within(seen, back, ["airport", "other"], "at", shortest, longest, ["back"])
-    each = F.col("onward") - F.col("back")
+    ends = F.array(
+        F.struct(F.col("dest").alias("airport"), F.col("origin").alias("other"), F.col("arrived").alias("at"), F.lit(1).alias("lands")),
+        F.struct(F.col("origin").alias("airport"), F.col("dest").alias("other"), F.col("departed").alias("at"), F.lit(0).alias("lands")),
+    )
+    # Stored, so that the flights are read and parsed once for both sides of the search.
+    events = (
+        moves.select(F.inline(ends))
+        .filter("at is not null")
+        .groupBy("airport", "other", "at")
+        .agg(F.sum("lands").alias("arrivals"), F.sum(1 - F.col("lands")).alias("leaving"))
+        .checkpoint()
+    )
+    arrivals, departures = events.filter("arrivals > 0").drop("leaving"), events.filter("leaving > 0")
+    seen = sums_within(arrivals, departures, ["airport"], "at", shortest, longest, ["leaving"], narrower=["other"])
+    each = F.col("leaving") - F.col("same_leaving")
     return seen.groupBy(F.col("airport").alias("airport_code")).agg(
         F.sum("arrivals").alias("arrivals"),
         F.sum(F.when(each > 0, F.col("arrivals")).otherwise(0)).alias("connected_arrivals"),

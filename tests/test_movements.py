@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 import statistics
+import tempfile
 
 import pytest
 
@@ -85,3 +86,13 @@ def test_service_periods_break_after_thirty_days(spark):
         ("AA", "Z", dates[0]): (dates[0], 1, 1, False), ("aa", "X", rows[-1][3]): (rows[-1][3], 1, 1, True)
     }
     assert movements.station_periods(flights.limit(0)).count() == 0
+
+
+def test_connections_read_the_flights_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='moves-test-')}/moves"
+    # Made-up flights: A to B lands at 100; from B one leaves for C at 150, one back to A at 160.
+    flights = [("A", "B", 0, 100), ("B", "C", 150, 300), ("B", "A", 160, 260)]
+    spark.createDataFrame(flights, "origin string, dest string, departed bigint, arrived bigint").write.parquet(path)
+    found = movements.connections(spark.read.parquet(path))
+    assert "FileScan" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("A", 1, 0, 0), ("B", 1, 1, 1), ("C", 1, 0, 0)}
