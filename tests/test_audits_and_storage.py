@@ -91,3 +91,16 @@ def test_rebuild_repairs_a_partly_written_or_stale_year(spark, sf_small):
     assert sorted(flight_plan.read_flights(spark, path).collect()) != full
     repaired = flight_plan.rebuild_year(spark, sf_small, path, 2014)
     assert sorted(repaired.collect()) == full
+
+
+def test_partitioned_writes_hold_no_rows_for_sorting(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with storage.unsorted_writes(spark):
+        assert spark.conf.get(setting) == str(storage.OPEN_FOLDERS)
+    assert spark.conf.get(setting) == before
+    # More folders than a task keeps open at once.
+    path = f"{tempfile.mkdtemp(prefix='storage-test-')}/table"
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", f"id % {3 * storage.OPEN_FOLDERS} as part")
+    storage.write_partitions(rows, path, ["part"])
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "part").collect())) == sorted(map(tuple, rows.collect()))
