@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import transforms
@@ -21,8 +21,14 @@ from aerolake.operators.audits import header_names
 from aerolake.sources import storage
 
 
-#: A part file of an extract that was written as a folder, such as ``2014.csv/part-00000.csv``.
-PART = r"([^/]+\.csv)/part-[^/]*$"
+def source_file() -> Column:
+    """The extract's name on each row: its file's, or its folder's for a part file such as ``2014.csv/part-00000.csv``.
+
+    Plain text functions, as a pattern search through the path would cost more than reading the row.
+    """
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(name.startswith("part-") & folder.endswith(".csv"), folder).otherwise(name)
 
 
 def extract_files(spark: SparkSession, landing_dir: str) -> dict[str, str]:
@@ -92,10 +98,5 @@ def read_extracts(
     """
     frames = []
     for _, paths in sorted(layout_groups(spark, landing_dir, headers).items()):
-        frames.append(
-            storage.read_csv_header(spark, paths, sep=sep, **options).withColumn(
-                "source_file",
-                F.coalesce(F.nullif(F.regexp_extract("_metadata.file_path", PART, 1), F.lit("")), F.col("_metadata.file_name")),
-            )
-        )
+        frames.append(storage.read_csv_header(spark, paths, sep=sep, **options).withColumn("source_file", source_file()))
     return frames

@@ -11,7 +11,7 @@ import pytest
 
 from aerolake.plans import flights as flight_plan
 from aerolake.plans import reference_sql as ref
-from aerolake.sources import landing
+from aerolake.sources import landing, storage
 
 from helpers import assert_same_rows, duckdb_rows
 
@@ -141,3 +141,14 @@ def test_airport_csv_text_is_exact(spark, sf_small, tmp_path):
     for row in src:
         want = [None if v is None else (repr(v) if isinstance(v, float) else str(v)) for v in row]
         assert list(back[str(row[0])]) == want
+
+
+def test_extract_names_need_no_pattern_search(spark):
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    lines = spark.createDataFrame([("1",), ("2",)], "A string").coalesce(1)
+    storage.write_csv_new(lines, f"{folder}/2014.csv", header=True)
+    with open(f"{folder}/2015.csv", "w") as file:
+        file.write("A\n3\n")
+    (rows,) = landing.read_extracts(spark, folder)
+    assert {(r["A"], r["source_file"]) for r in rows.collect()} == {("1", "2014.csv"), ("2", "2014.csv"), ("3", "2015.csv")}
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
