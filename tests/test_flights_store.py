@@ -105,6 +105,18 @@ def test_large_years_keep_files_of_about_the_target(spark):
     assert _files(path) == files
 
 
+def test_merging_deals_rows_evenly_without_sorting_them(spark):
+    path = _path()
+    for load in range(2):
+        store.add_flights(_flights(spark, [7] * 500), path, str(load))
+    dealt = store._dealt(store.read_stored(spark, path), 4)
+    # Spark sorts each task's rows before it deals them in turn.
+    assert "RoundRobin" not in dealt._jdf.queryExecution().toString()
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    files = len(_files(path))
+    assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= files
+
+
 def test_refresh_redoes_only_touched_months(spark, monkeypatch):
     path, report = _path(), _path()
     old = _flights(spark, range(40), 2019, 12).union(_flights(spark, range(9), 2019, 11))
