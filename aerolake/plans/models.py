@@ -17,6 +17,7 @@ from aerolake.specs import CLEAN_NAMES
 
 DELAY_THRESHOLD = 15
 CATEGORICAL = ("carrier_code", "origin", "dest", "month", "weekday", "dep_hour")
+NUMERIC = ("distance_d", "air_time_d")
 
 
 def delay_features(flights: DataFrame) -> DataFrame:
@@ -45,13 +46,22 @@ def delay_model(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["distance_d", "air_time_d"],
+        inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC),
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
+def training_rows(past: DataFrame) -> DataFrame:
+    """The label and features of ``past`` flights, in partitions of limited size.
+
+    Each optimizer step reads whole partitions of feature vectors, which are many
+    times larger than the stored flights, so the partitions of the scan are too large.
+    """
+    return delay_features(past).select("label", *CATEGORICAL, *NUMERIC).hint("rebalance", *CATEGORICAL)
+
+
 def predict_delay(past: DataFrame, scored: DataFrame, model_path: str) -> DataFrame:
     """Train on ``past`` flights, store the model at ``model_path`` and score the ``scored`` ones.
 
@@ -60,7 +70,7 @@ def predict_delay(past: DataFrame, scored: DataFrame, model_path: str) -> DataFr
     """
     # The fit makes several passes (category counts, then optimizer steps), so the
     # training rows are kept in executor memory, spilling to disk, for its duration.
-    train = delay_features(past).persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(past).persist(StorageLevel.MEMORY_AND_DISK)
     delay_model().fit(train).write().overwrite().save(model_path)
     train.unpersist()
     model = PipelineModel.load(model_path)

@@ -217,3 +217,18 @@ def test_sample_does_not_depend_on_file_splits(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert small_splits == large_splits
+
+
+def test_training_rows_are_not_left_in_one_large_partition(spark, sf_small):
+    flights = jobs.clean(spark, sf_small, range(2009, 2018)).coalesce(1)
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        rows = models.training_rows(flights)
+        parts = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert sum(parts) == flights.count() and max(parts) < sum(parts) / 2
