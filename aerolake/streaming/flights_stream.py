@@ -24,7 +24,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from pyspark.sql import types as T
 from aerolake.functions.parsing import hour_of_clock
 from aerolake.operators.lookups import sized_broadcast
 from aerolake.plans import flights as flight_plan
+from aerolake.sources import storage
 from aerolake.specs import (
     CLEAN_NAMES,
     DEFAULT_OVERRIDE,
@@ -52,6 +52,8 @@ LANDING_COLUMNS: tuple[str, ...] = ("source_file",) + tuple(
 )
 LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LANDING_COLUMNS])
 
+HOURLY_SCHEMA = "origin string, window_start timestamp_ntz, departures bigint"
+
 
 def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed extract lines as a stream, in one batch or, with a limit, oldest files first."""
@@ -106,20 +108,25 @@ def ingest(
 
 
 def event_time() -> F.Column:
-    """The flight date at its departure clock, as an instant counted in UTC."""
-    minutes = hour_of_clock("dep_time") * 60 + F.substring("dep_time", 4, 2).cast("int")
-    return F.timestamp_seconds(F.unix_date("flight_date").cast("bigint") * 86400 + minutes * 60)
-
-
-def _utc_wall_clock(ts: F.Column) -> F.Column:
-    """A UTC instant as a zone-less timestamp, independent of the session time zone."""
-    secs = F.unix_seconds(ts)
-    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
-    in_day = F.pmod(secs, F.lit(86400))
-    return F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        (in_day / 3600).cast("int"), (F.pmod(in_day, F.lit(3600)) / 60).cast("int"), F.lit(0),
-    )
+    """The flight date at its departure clock, without a time zone."""
+    minutes = F.substring("dep_time", 4, 2).cast("int")
+    clock = F.make_dt_interval(F.lit(0), hour_of_clock("dep_time"), minutes)
+    return F.col("flight_date").cast("timestamp_ntz") + clock
+
+
+def _last_batch(spark: SparkSession, windows: str, before: int | None = None) -> int | None:
+    """The last batch, or the last one before a given batch, whose windows are stored."""
+    numbers = [int(n) for n in storage.subfolders(spark, windows, "batch=")]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
+def _windows(spark: SparkSession, windows: str, number: int, lateness: str) -> tuple[DataFrame, F.Column]:
+    """The windows stored by a batch, and whether one can no longer change after it."""
+    stored = spark.read.schema(f"{HOURLY_SCHEMA}, latest timestamp_ntz").parquet(f"{windows}/batch={number}")
+    watermark = F.max("latest") - F.expr(f"INTERVAL {lateness}")
+    passed = stored.agg(watermark.cast("string")).first()[0]
+    ended = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(passed).cast("timestamp_ntz")
+    return stored, F.coalesce(ended, F.lit(False))
 
 
 def hourly_departures(
@@ -133,29 +140,41 @@ def hourly_departures(
     """Departures per origin in tumbling event-time hours, tolerating late-filed rows.
 
     Windows are appended to ``out_path`` once the watermark (latest event time
-    minus ``lateness``) passes their end. The returned table adds the windows
-    still open in the query's state, read with the state data source, so it
-    holds every window seen so far, each exactly once.
+    minus ``lateness``) passes their end; rows that come later for them are left
+    out. The returned table adds the windows still open, so it holds every window
+    seen so far, each exactly once.
+
+    A batch may hold years of flights, so its windows are kept as a table in the
+    checkpoint folder, which needs no memory for each window. Both this table and
+    the output are written under the batch's number: one that runs again after a
+    failure replaces itself.
     """
-    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch)).withColumn("event_time", event_time())
-    counts = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "origin")
-        .agg(F.count(F.lit(1)).alias("departures"))
-        .select("origin", F.col("window.start").alias("window_start"), "departures")
-    )
-    _run(counts.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
-    emitted = spark.read.schema("origin string, window_start timestamp, departures bigint").parquet(out_path)
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except PySparkException:
-        state = None  # no batch has run yet, so there is no state to read
-    if state is not None:
-        still_open = state.select("key.origin", "key.window.start", "value.*").toDF(
-            "origin", "window_start", "departures"
+    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch))
+    windows = f"{checkpoint}/windows"
+
+    def count(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        counts = batch.groupBy("origin", F.window("event_time", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("departures"), F.max("event_time").alias("latest")
         )
-        emitted = emitted.unionByName(still_open)
-    return emitted.select("origin", _utc_wall_clock(F.col("window_start")).alias("window_start"), "departures")
+        earlier = _last_batch(session, windows, before=number)
+        if earlier is not None:
+            stored, ended = _windows(session, windows, earlier, lateness)
+            both = stored.unionByName(counts).filter(~ended)
+            counts = both.groupBy("origin", "window_start").agg(
+                F.sum("departures").alias("departures"), F.max("latest").alias("latest")
+            )
+        counts.write.mode("overwrite").parquet(f"{windows}/batch={number}")
+        stored, ended = _windows(session, windows, number, lateness)
+        stored.filter(ended).drop("latest").write.mode("overwrite").parquet(f"{out_path}/batch={number}")
+
+    _run(rows.select("origin", event_time().alias("event_time")).writeStream.foreachBatch(count), checkpoint)
+    last = _last_batch(spark, windows)
+    if last is None:  # nothing has landed yet
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    stored, ended = _windows(spark, windows, last, lateness)
+    emitted = spark.read.schema(HOURLY_SCHEMA).parquet(out_path).drop("batch")
+    return emitted.unionByName(stored.filter(~ended).drop("latest"))
 
 
 def running_carrier_delays(

@@ -118,3 +118,33 @@ def test_an_extract_of_several_files_is_taken_whole(spark):
     flights_stream.running_carrier_delays(spark, landing, os.path.join(root, "r"), os.path.join(root, "rck"))
     # One batch for all files, however many there are.
     assert [f for f in os.listdir(os.path.join(root, "rck", "commits")) if f.isdigit()] == ["0"]
+
+
+def test_hourly_windows_are_emitted_once_they_can_no_longer_change(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, out, ck = (os.path.join(root, name) for name in ("landing", "h", "hck"))
+
+    def land(name, mtime, *dates):
+        # Made-up flights, all departing at 10:00.
+        rows = [_flight(LONG_LAYOUT, "OP_CARRIER", date, "AA", "1000.0", "5.0") for date in dates]
+        _land(spark, landing, name, LONG_LAYOUT, rows, mtime)
+        hourly = flights_stream.hourly_departures(spark, landing, out, ck).collect()
+        emitted = {str(r["window_start"])[:10]: r["departures"] for r in spark.read.parquet(out).collect()}
+        return {str(r["window_start"])[:10]: r["departures"] for r in hourly}, emitted
+
+    seen, emitted = land("2016.csv", 1_700_000_000, "2018-01-01", "2018-01-18", "2018-02-01")
+    assert seen == {"2018-01-01": 1, "2018-01-18": 1, "2018-02-01": 1}
+    assert emitted == {"2018-01-01": 1}  # 18 January ends less than 14 days before the latest flight
+    # The first window is closed; the other two still count what comes later.
+    seen, emitted = land("2017.csv", 1_700_100_000, "2018-01-01", "2018-01-18", "2018-02-03")
+    assert seen == {"2018-01-01": 1, "2018-01-18": 2, "2018-02-01": 1, "2018-02-03": 1}
+    assert emitted == {"2018-01-01": 1, "2018-01-18": 2}
+    # The windows lie in a table, not in state that an executor holds in memory.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
+def test_hourly_departures_before_anything_has_landed(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(root, "landing")
+    os.mkdir(landing)
+    assert flights_stream.hourly_departures(spark, landing, os.path.join(root, "h"), os.path.join(root, "ck")).count() == 0
