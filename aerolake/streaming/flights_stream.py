@@ -1,7 +1,8 @@
 """Structured Streaming jobs over flight extracts as they land.
 
-Landed extracts arrive as Parquet files in a landing folder (one or more files
-per extract, either header layout). Every job keeps its progress in a checkpoint
+Landed extracts arrive as Parquet files of either header layout in a landing
+folder, or in several that one pattern names. An extract may take many files, and
+a file may hold lines of many extracts. Every job keeps its progress in a checkpoint
 folder, so a stopped job resumes where it stopped and no file is read twice:
 
 * ``ingest`` appends clean rows to the flights table through the file sink,
@@ -16,7 +17,8 @@ Every job runs with ``availableNow``: it processes what has landed and stops. On
 micro-batch takes all of that, so the number of batches doesn't grow with the
 files, and an extract of many files is taken whole: rows of its later files can't
 be late because of its earlier ones. ``files_per_batch`` may limit a batch to that
-many files, oldest first, where each extract is a single file.
+many files, oldest first, where each extract is a single file. ``extracts`` may name
+the extracts to take, where others lie in the same files.
 """
 
 from __future__ import annotations
@@ -55,14 +57,17 @@ LANDING_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in L
 HOURLY_SCHEMA = "origin string, window_start timestamp_ntz, departures bigint"
 
 
-def extract_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def extract_stream(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, extracts: Sequence[str] | None = None
+) -> DataFrame:
     """Landed extract lines as a stream, in one batch or, with a limit, oldest files first."""
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return (
+    lines = (
         spark.readStream.schema(LANDING_SCHEMA)
         .options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
         .parquet(landing_dir)
     )
+    return lines if extracts is None else lines.filter(F.col("source_file").isin(list(extracts)))
 
 
 def clean_stream(
@@ -89,7 +94,12 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest(
-    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    extracts: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append every newly landed extract's clean rows to the flights table, exactly once.
 
@@ -97,7 +107,7 @@ def ingest(
     made of the checkpoint and its number, so a batch that runs again after a
     failure replaces itself.
     """
-    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch))
+    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch, extracts))
     stream = f"{zlib.crc32(checkpoint.encode()):08x}"
 
     def add(batch: DataFrame, number: int) -> None:
@@ -136,6 +146,7 @@ def hourly_departures(
     checkpoint: str,
     lateness: str = "14 days",
     files_per_batch: int | None = None,
+    extracts: Sequence[str] | None = None,
 ) -> DataFrame:
     """Departures per origin in tumbling event-time hours, tolerating late-filed rows.
 
@@ -149,7 +160,7 @@ def hourly_departures(
     the output are written under the batch's number: one that runs again after a
     failure replaces itself.
     """
-    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch))
+    rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch, extracts))
     windows = f"{checkpoint}/windows"
 
     def count(batch: DataFrame, number: int) -> None:
@@ -178,7 +189,12 @@ def hourly_departures(
 
 
 def running_carrier_delays(
-    spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    extracts: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running flights and mean departure delay per carrier, rewritten after every batch.
 
@@ -186,7 +202,7 @@ def running_carrier_delays(
     current totals, so a retried batch writes the same table again.
     """
     totals = (
-        clean_stream(extract_stream(spark, landing_dir, files_per_batch))
+        clean_stream(extract_stream(spark, landing_dir, files_per_batch, extracts))
         .groupBy("carrier_code")
         .agg(F.count(F.lit(1)).alias("flights"), F.sum("dep_delay").alias("delay_sum"))
     )
@@ -208,6 +224,7 @@ def long_delay_alerts(
     checkpoint: str,
     threshold: int = 180,
     files_per_batch: int | None = None,
+    extracts: Sequence[str] | None = None,
 ) -> DataFrame:
     """One alert row per streamed clean flight delayed ``threshold`` minutes or more.
 
@@ -215,7 +232,7 @@ def long_delay_alerts(
     clean carrier list: one row per matching name, or a null name when none
     matches. Alerts go through the file sink, so none is lost or doubled.
     """
-    late = clean_stream(extract_stream(spark, landing_dir, files_per_batch)).filter(
+    late = clean_stream(extract_stream(spark, landing_dir, files_per_batch, extracts)).filter(
         F.col("dep_delay") >= threshold
     )
     names = sized_broadcast(carriers.select("carrier_code", "carrier_name"))

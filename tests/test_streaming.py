@@ -148,3 +148,17 @@ def test_hourly_departures_before_anything_has_landed(spark):
     landing = os.path.join(root, "landing")
     os.mkdir(landing)
     assert flights_stream.hourly_departures(spark, landing, os.path.join(root, "h"), os.path.join(root, "ck")).count() == 0
+
+
+def test_extracts_are_chosen_by_name_from_shared_files(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    # Made-up flights: one file holds the lines of two extracts.
+    lines = [
+        _flight(LONG_LAYOUT, "OP_CARRIER", f"{year}-01-01", "AA", "905.0", "10.0") | {"source_file": f"{year}.csv"}
+        for year in (2017, 2018)
+    ]
+    schema = ", ".join(f"`{c}` string" for c in lines[0])
+    spark.createDataFrame([tuple(line.values()) for line in lines], schema).write.parquet(os.path.join(root, "long.parquet"))
+    pattern = os.path.join(root, "{long,short}.parquet")
+    table = flights_stream.ingest(spark, pattern, os.path.join(root, "f"), os.path.join(root, "ck"), extracts=["2018.csv"])
+    assert [r["source_year"] for r in table.collect()] == [2018]
