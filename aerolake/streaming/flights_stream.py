@@ -158,7 +158,7 @@ def hourly_departures(
     A batch may hold years of flights, so its windows are kept as a table in the
     checkpoint folder, which needs no memory for each window. Both this table and
     the output are written under the batch's number: one that runs again after a
-    failure replaces itself.
+    failure replaces itself. The tables of earlier batches stay in the folder.
     """
     rows = clean_stream(extract_stream(spark, landing_dir, files_per_batch, extracts))
     windows = f"{checkpoint}/windows"
